@@ -25,17 +25,20 @@ DEFAULT_BUCKET_MICROS = 3_600_000_000
 SEGMENT = "_segment"
 
 
-def _candidate(ts: str, value: str) -> Column:
-    return F.when(
-        F.col(value).isNotNull(), F.struct(F.col(ts).alias("t"), F.col(value).alias("v"))
-    )
+def _candidate(order_cols: Sequence[str], value: str) -> Column:
+    ordered = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)]
+    return F.when(F.col(value).isNotNull(), F.struct(*ordered, F.col(value).alias("v")))
+
+
+def _order_list(order_col: str | Sequence[str]) -> list[str]:
+    return [order_col] if isinstance(order_col, str) else list(order_col)
 
 
 def carry_forward(
     events: DataFrame,
     columns: Mapping[str, str],
     session_keys: Sequence[str] = ("user_pseudo_id", "session_id"),
-    order_col: str = "event_timestamp",
+    order_col: str | Sequence[str] = "event_timestamp",
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
     visitor_attrs: DataFrame | None = None,
 ) -> DataFrame:
@@ -46,16 +49,20 @@ def carry_forward(
     other. Values never flow backwards. ``visitor_attrs``, keyed by the first
     session key, is attached through the per-bucket table so that per-visitor
     attributes reach every event without another shuffle of the events.
+
+    ``order_col`` may list several columns; rows equal on all of them see each
+    other's values. Buckets are cut on the first, an epoch-microsecond column.
     """
     keys = list(session_keys)
-    bucket = F.floor(F.col(order_col) / F.lit(bucket_micros)).cast("long")
+    order = _order_list(order_col)
+    bucket = F.floor(F.col(order[0]) / F.lit(bucket_micros)).cast("long")
     seg = events.withColumn(
         SEGMENT, F.struct(*[F.col(k) for k in keys], bucket.alias("bucket"))
     )
     outs = list(columns)
-    cands = {out: _candidate(order_col, src) for out, src in columns.items()}
+    cands = {out: _candidate(order, src) for out, src in columns.items()}
 
-    in_bucket = Window.partitionBy(SEGMENT).orderBy(order_col).rangeBetween(
+    in_bucket = Window.partitionBy(SEGMENT).orderBy(*order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = seg.select(

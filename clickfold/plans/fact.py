@@ -98,9 +98,16 @@ def build_event_fact_from_flat(
 
 
 def build_event_fact_from_events(
-    events: DataFrame, strict_dates: bool = True, bucket_micros: int = DEFAULT_BUCKET_MICROS
+    events: DataFrame,
+    strict_dates: bool = True,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    extra_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The event fact over pivoted events (one row per grain)."""
+    """The event fact over pivoted events (one row per grain).
+
+    ``extra_columns`` keeps further event columns (such as session_id) after
+    the 30 fact columns, for reports that need them next to the fact.
+    """
     logins = greatest_per_key(events, "user_id_param", "user_pseudo_id", "user_id")
     filled = carry_forward(
         events, TRAFFIC_FILL, bucket_micros=bucket_micros, visitor_attrs=logins
@@ -126,7 +133,8 @@ def build_event_fact_from_events(
         *GEO_COLUMNS,
         urls.url_clean("page_location").alias("page_url_clean"),
         urls.url_host("page_location").alias("hostname"),
-    ).select(*FACT_COLUMNS)
+        *extra_columns,
+    ).select(*FACT_COLUMNS, *extra_columns)
 
 
 def build_event_time_fields(raw: DataFrame) -> DataFrame:
