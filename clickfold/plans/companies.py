@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfold.functions.text import normalize_name
-from clickfold.plans.fact import build_event_fact
+from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact
 from clickfold.plans.summaries import build_company_dimension
 from clickfold.sources.tables import read_table, read_web_events
 
@@ -88,3 +88,22 @@ def company_name_variants(spark: SparkSession, root: str) -> DataFrame:
 def company_dimension_enriched(spark: SparkSession, root: str) -> DataFrame:
     companies = build_company_dimension(build_event_fact(read_web_events(spark, root)))
     return build_company_dimension_enriched(companies, read_table(spark, root, "company_profiles"))
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+
+_COMPANY_NAMES_SQL = f"""
+WITH {EVENTS_CTES_SQL},
+names AS (
+  SELECT user_company, lower(trim(nfc_normalize(user_company))) AS normalized,
+    count(*) AS events
+  FROM fact WHERE user_company IS NOT NULL GROUP BY user_company
+)"""
+
+COMPANY_NAME_VARIANTS_SQL = f"""
+{_COMPANY_NAMES_SQL}
+SELECT user_company, normalized, events,
+  count(*) OVER (PARTITION BY normalized) AS variant_count,
+  first(user_company) OVER (PARTITION BY normalized ORDER BY events DESC, user_company ASC
+      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS canonical
+FROM names"""

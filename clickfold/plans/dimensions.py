@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from clickfold.functions import urls
 from clickfold.operators import keys
 from clickfold.operators.pivot import pivot_params
-from clickfold.plans.fact import build_event_fact, build_session_attribution
+from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact, build_session_attribution
 from clickfold.schemas import DEVICE_COLUMNS, FACT_PARAMS, GEO_COLUMNS
 from clickfold.sources.tables import read_web_events
 
@@ -189,3 +189,37 @@ def date_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return build_daily_volume_anomalies(build_event_fact(read_web_events(spark, root)))
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+
+_CALENDAR_SQL = """
+cal AS (
+  SELECT unnest(generate_series(min(event_date_parsed), max(event_date_parsed),
+                                INTERVAL 1 DAY))::DATE AS day
+  FROM fact
+),
+daily AS (SELECT event_date_parsed AS day, count(*) AS events FROM fact GROUP BY ALL)"""
+
+DATE_DIMENSION_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_CALENDAR_SQL}
+SELECT c.day, strftime(c.day, '%Y%m%d') AS date_sk, year(c.day)::INTEGER AS year,
+  month(c.day)::INTEGER AS month, day(c.day)::INTEGER AS day_of_month,
+  isodow(c.day)::INTEGER AS iso_weekday, week(c.day)::INTEGER AS iso_week,
+  isodow(c.day) >= 6 AS is_weekend, coalesce(d.events, 0) AS events
+FROM cal c LEFT JOIN daily d USING (day)"""
+
+DAILY_VOLUME_ANOMALIES_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_CALENDAR_SQL},
+filled AS (SELECT c.day, coalesce(d.events, 0) AS events FROM cal c LEFT JOIN daily d USING (day)),
+stats AS (
+  SELECT day, events,
+    count(*) OVER w AS n, avg(events) OVER w AS m, stddev_pop(events) OVER w AS s
+  FROM filled WINDOW w AS (ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT day, events,
+  CASE WHEN n = 7 THEN m END AS trailing_mean,
+  CASE WHEN n = 7 THEN s END AS trailing_std,
+  CASE WHEN n = 7 AND s <> 0 THEN (events - m) / s END AS z,
+  coalesce(n = 7 AND s <> 0 AND abs((events - m) / s) > 3, false) AS flagged
+FROM stats"""

@@ -206,3 +206,142 @@ def event_time_fields(spark: SparkSession, root: str) -> DataFrame:
 def event_fact(spark: SparkSession, root: str) -> DataFrame:
     """The event fact over all raw events."""
     return build_event_fact(read_web_events(spark, root))
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+# The tables are views named web_events, company_profiles and refresh_runs.
+# These statements take the opposite route to the Spark plans: parameters are
+# unnested into rows and grouped back, and carry-forward is one window per
+# session, so agreement between the two is a meaningful check.
+
+GRAIN_SQL = """
+    r.user_pseudo_id, r.event_timestamp, r.event_name, r.event_date, r.platform,
+    r.stream_id, r.event_value_in_usd,
+    r.geo.continent AS geo_continent, r.geo.sub_continent AS geo_sub_continent,
+    r.geo.country AS geo_country, r.geo.region AS geo_region, r.geo.city AS geo_city,
+    r.geo.metro AS geo_metro,
+    r.device.category AS device_category,
+    r.device.operating_system AS device_operating_system,
+    r.device.operating_system_version AS device_operating_system_version,
+    r.device.web_info.browser AS device_web_info_browser,
+    r.device.browser AS device_browser, r.device.browser_version AS device_browser_version,
+    r.device.language AS device_language,
+    r.device.mobile_brand_name AS device_mobile_brand_name,
+    r.device.mobile_model_name AS device_mobile_model_name"""
+
+GRAIN_COLUMNS_SQL = """user_pseudo_id, event_timestamp, event_name, event_date, platform,
+    stream_id, event_value_in_usd, geo_continent, geo_sub_continent, geo_country,
+    geo_region, geo_city, geo_metro, device_category, device_operating_system,
+    device_operating_system_version, device_web_info_browser, device_browser,
+    device_browser_version, device_language, device_mobile_brand_name,
+    device_mobile_model_name"""
+
+EVENTS_CTES_SQL = f"""
+raw AS (SELECT row_number() OVER () AS _rid, * FROM web_events),
+entries AS (SELECT _rid, unnest(event_params) AS p FROM raw),
+events AS (
+  SELECT {GRAIN_SQL},
+    max(CASE WHEN e.p.key = 'ga_session_id' THEN coalesce(e.p.value.int_value,
+        CASE WHEN regexp_full_match(trim(e.p.value.string_value), '[+-]?[0-9]+')
+             THEN TRY_CAST(trim(e.p.value.string_value) AS BIGINT) END) END) AS session_id,
+    max(CASE WHEN e.p.key = 'source' THEN e.p.value.string_value END) AS param_source,
+    max(CASE WHEN e.p.key = 'medium' THEN e.p.value.string_value END) AS param_medium,
+    max(CASE WHEN e.p.key = 'campaign' THEN e.p.value.string_value END) AS param_campaign,
+    max(CASE WHEN e.p.key = 'login_id' THEN e.p.value.string_value END) AS user_id_param,
+    max(CASE WHEN e.p.key = 'company' THEN e.p.value.string_value END) AS user_company,
+    max(CASE WHEN e.p.key = 'plan' THEN e.p.value.string_value END) AS user_plan,
+    max(CASE WHEN e.p.key = 'is_pro' THEN e.p.value.string_value END) AS is_pro_user_flag,
+    max(CASE WHEN e.p.key = 'page_location' THEN e.p.value.string_value END) AS page_location
+  FROM raw r LEFT JOIN entries e ON e._rid = r._rid
+  GROUP BY ALL
+),
+attributed AS (
+  SELECT *,
+    struct_extract(max({{'t': event_timestamp, 'v': param_source}})
+        FILTER (WHERE param_source IS NOT NULL) OVER w, 'v') AS source_final,
+    struct_extract(max({{'t': event_timestamp, 'v': param_medium}})
+        FILTER (WHERE param_medium IS NOT NULL) OVER w, 'v') AS medium_final,
+    struct_extract(max({{'t': event_timestamp, 'v': param_campaign}})
+        FILTER (WHERE param_campaign IS NOT NULL) OVER w, 'v') AS campaign_final
+  FROM events
+  WINDOW w AS (PARTITION BY user_pseudo_id, session_id ORDER BY event_timestamp
+               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+fact AS (
+  SELECT *,
+    max(user_id_param) OVER (PARTITION BY user_pseudo_id) AS user_id,
+    strptime(event_date, '%Y%m%d')::DATE AS event_date_parsed,
+    make_timestamp(event_timestamp) AS event_ts_utc,
+    source_final AS traffic_source_source,
+    medium_final AS traffic_source_medium,
+    campaign_final AS traffic_source_name,
+    CASE WHEN strpos(page_location, '?') > 0
+         THEN left(page_location, strpos(page_location, '?') - 1)
+         ELSE page_location END AS page_url_clean,
+    nullif(regexp_extract(page_location, '^https?://([^/]+)', 1), '') AS hostname
+  FROM attributed
+)"""
+
+PIVOT_PARAMS_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT * FROM events"""
+
+SESSION_ATTRIBUTION_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT {GRAIN_COLUMNS_SQL}, session_id, source_final, medium_final, campaign_final
+FROM attributed"""
+
+IDENTITY_STITCH_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT {GRAIN_COLUMNS_SQL}, user_id_param, user_id FROM fact"""
+
+URL_PARTS_SQL = """
+WITH loc AS (
+  SELECT DISTINCT p.value.string_value AS page_location
+  FROM (SELECT unnest(event_params) AS p FROM web_events)
+  WHERE p.key = 'page_location'
+)
+SELECT page_location,
+  nullif(regexp_extract(page_location, '^https?://([^/]+)', 1), '') AS hostname,
+  CASE WHEN strpos(page_location, '?') > 0
+       THEN left(page_location, strpos(page_location, '?') - 1)
+       ELSE page_location END AS page_url_clean,
+  nullif(regexp_extract(page_location, '(?s)https?://[^/]+(/.*)', 1), '') AS page_path
+FROM loc"""
+
+EVENT_TIME_FIELDS_SQL = """
+SELECT event_date, event_timestamp,
+  strptime(event_date, '%Y%m%d')::DATE AS event_date_parsed,
+  make_timestamp(event_timestamp) AS event_ts_utc,
+  make_timestamp(event_timestamp)::DATE AS utc_date,
+  event_date AS date_sk,
+  make_timestamp(event_timestamp)::DATE <> strptime(event_date, '%Y%m%d')::DATE AS differs
+FROM (SELECT DISTINCT event_date, event_timestamp FROM web_events)"""
+
+FLATTEN_EVENTS_SQL = """
+SELECT event_date, event_timestamp, event_name, event_previous_timestamp,
+  event_value_in_usd, event_bundle_sequence_id, event_server_timestamp_offset, user_id,
+  user_pseudo_id, user_first_touch_timestamp, stream_id, platform, is_active_user,
+  batch_event_index, batch_page_id, batch_ordering_id,
+  privacy_info.analytics_storage AS privacy_info_analytics_storage,
+  privacy_info.ads_storage AS privacy_info_ads_storage,
+  privacy_info.uses_transient_token AS privacy_info_uses_transient_token,
+  user_ltv.revenue AS user_ltv_revenue, user_ltv.currency AS user_ltv_currency,
+  device.category AS device_category, device.operating_system AS device_operating_system,
+  device.operating_system_version AS device_operating_system_version,
+  device.web_info.browser AS device_web_info_browser, device.browser AS device_browser,
+  device.browser_version AS device_browser_version, device.language AS device_language,
+  device.mobile_brand_name AS device_mobile_brand_name,
+  device.mobile_model_name AS device_mobile_model_name,
+  geo.continent AS geo_continent, geo.sub_continent AS geo_sub_continent,
+  geo.country AS geo_country, geo.region AS geo_region, geo.city AS geo_city,
+  geo.metro AS geo_metro,
+  p.key AS event_params_key, p.value.string_value AS event_params_value_string_value,
+  p.value.int_value AS event_params_value_int_value,
+  p.value.double_value AS event_params_value_double_value,
+  shard_date AS run_date
+FROM (
+  SELECT *, unnest(CASE WHEN len(event_params) > 0 THEN event_params
+                        ELSE [NULL] END) AS p
+  FROM web_events
+)"""

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from clickfold.functions import dates
 from clickfold.operators.flatten import flat_row_count, flatten_events
 from clickfold.operators.pivot import parse_integer_text, pivot_params
-from clickfold.plans.fact import build_event_fact_from_events
+from clickfold.plans.fact import EVENTS_CTES_SQL, GRAIN_SQL, build_event_fact_from_events
 from clickfold.plans.summaries import (
     build_company_dimension,
     build_daily_content_summary,
@@ -351,3 +351,64 @@ def summary_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return build_summary_reconciliation(read_web_events(spark, root))
 
 
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+
+CONSENT_BREAKDOWN_SQL = """
+SELECT event_date, privacy_info.analytics_storage AS analytics_storage, count(*) AS rows,
+  count(DISTINCT user_pseudo_id) AS visitors,
+  count(*) FILTER (WHERE privacy_info.uses_transient_token = 'Yes') AS transient_rows
+FROM web_events GROUP BY ALL"""
+
+DEVICE_MIX_DAILY_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date, device_category AS category, device_operating_system AS operating_system,
+  count(*) AS events, count(DISTINCT user_pseudo_id) AS visitors
+FROM events GROUP BY ALL"""
+
+LATE_ROW_REPORT_SQL = """
+SELECT event_date, shard_date,
+  (strptime(shard_date, '%Y%m%d')::DATE - strptime(event_date, '%Y%m%d')::DATE)::INTEGER
+    AS lag_days,
+  count(*) AS rows, count(DISTINCT user_pseudo_id) AS visitors
+FROM web_events GROUP BY event_date, shard_date"""
+
+PARAM_KEY_INVENTORY_SQL = """
+WITH raw AS (SELECT row_number() OVER () AS _rid, * FROM web_events),
+entries AS (SELECT _rid, unnest(event_params) AS p FROM raw),
+per_row AS (SELECT _rid, p.key AS key, count(*) AS n FROM entries GROUP BY ALL)
+SELECT e.key, count(*) AS entries,
+  (SELECT count(*) FROM per_row r WHERE r.key IS NOT DISTINCT FROM e.key) AS events,
+  (SELECT count(*) FROM per_row r WHERE r.key IS NOT DISTINCT FROM e.key AND r.n > 1)
+    AS repeated_events,
+  count(e.p.value.string_value) AS string_entries,
+  count(e.p.value.int_value) AS int_entries,
+  count(e.p.value.double_value) AS double_entries,
+  count(*) FILTER (WHERE e.p.value.string_value IS NULL AND e.p.value.int_value IS NULL
+                   AND e.p.value.double_value IS NULL) AS empty_entries,
+  count(DISTINCT e.p.value.string_value) AS distinct_strings
+FROM (SELECT _rid, p, p.key AS key FROM entries) e GROUP BY e.key"""
+
+PARAM_PIVOT_CUSTOM_SQL = f"""
+WITH raw AS (SELECT row_number() OVER () AS _rid, * FROM web_events),
+entries AS (SELECT _rid, unnest(event_params) AS p FROM raw)
+SELECT {GRAIN_SQL},
+  max(CASE WHEN e.p.key = 'page_title' THEN e.p.value.string_value END) AS page_title,
+  max(CASE WHEN e.p.key = 'engagement_time_msec' THEN e.p.value.int_value END)
+    AS engagement_ms,
+  max(CASE WHEN e.p.key = 'value' THEN e.p.value.double_value END) AS purchase_value
+FROM raw r LEFT JOIN entries e ON e._rid = r._rid
+GROUP BY ALL"""
+
+DUPLICATE_EVENT_REPORT_SQL = f"""
+WITH rows_ AS (SELECT shard_date, count(*) AS rows FROM web_events GROUP BY ALL),
+dist AS (SELECT shard_date, count(*) AS distinct_rows
+         FROM (SELECT DISTINCT * FROM web_events) GROUP BY ALL),
+grain AS (
+  SELECT shard_date, count(*) AS grain_events FROM (
+    SELECT DISTINCT r.shard_date, {GRAIN_SQL} FROM web_events r) GROUP BY ALL
+)
+SELECT shard_date, rows, distinct_rows, rows - distinct_rows AS exact_repeats,
+  grain_events, distinct_rows - grain_events AS merged_rows
+FROM rows_ JOIN dist USING (shard_date) JOIN grain USING (shard_date)"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickfold.operators import keys
 from clickfold.operators.enrich import enrich_page_views
 from clickfold.plans.dimensions import calendar
-from clickfold.plans.fact import build_event_fact
+from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact
 from clickfold.plans.summaries import build_company_dimension, distinct_visitors, named
 from clickfold.sources.tables import read_web_events
 
@@ -342,3 +342,128 @@ def company_readership(spark: SparkSession, root: str) -> DataFrame:
 
 def pro_readership(spark: SparkSession, root: str) -> DataFrame:
     return build_pro_readership(enrich_page_views(_fact(spark, root)))
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+
+_TRAFFIC_LABELS_SQL = """coalesce(traffic_source_source, '(direct)') AS source,
+  coalesce(traffic_source_medium, '(none)') AS medium,
+  coalesce(traffic_source_name, '(not set)') AS campaign"""
+
+DAILY_TRAFFIC_SUMMARY_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date_parsed AS event_day, {_TRAFFIC_LABELS_SQL},
+  count(*) AS events, count(DISTINCT user_pseudo_id) AS visitors,
+  count(*) FILTER (WHERE event_name = 'session_start') AS sessions
+FROM fact GROUP BY ALL"""
+
+TOP_PAGES_DAILY_SQL = f"""
+WITH {EVENTS_CTES_SQL},
+per_page AS (
+  SELECT event_date_parsed AS event_day, page_url_clean, count(*) AS pageviews,
+    count(DISTINCT user_pseudo_id) AS readers
+  FROM fact WHERE event_name = 'page_view' AND page_url_clean IS NOT NULL
+  GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY event_day
+      ORDER BY pageviews DESC, page_url_clean ASC) AS rank
+  FROM per_page
+)
+SELECT event_day, rank::INTEGER AS rank, page_url_clean, pageviews, readers
+FROM ranked WHERE rank <= 10"""
+
+TOP_COMPANIES_SQL = f"""
+WITH {EVENTS_CTES_SQL},
+companies AS (
+  SELECT user_company, count(*) AS total_events,
+    first(user_plan ORDER BY event_date_parsed DESC, event_timestamp DESC,
+          user_plan DESC NULLS LAST) AS current_plan
+  FROM fact WHERE user_company IS NOT NULL GROUP BY user_company
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY total_events DESC, user_company ASC) AS rank,
+    total_events / sum(total_events) OVER () AS share
+  FROM companies
+)
+SELECT rank::INTEGER AS rank, user_company, total_events, share, current_plan
+FROM ranked WHERE rank <= 20"""
+
+DAILY_ACTIVE_VISITORS_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date_parsed AS event_day, count(*) AS events,
+  count(DISTINCT user_pseudo_id) AS visitors,
+  count(DISTINCT user_pseudo_id) FILTER (WHERE user_id IS NOT NULL) AS logged_in_visitors,
+  count(*) FILTER (WHERE user_pseudo_id IS NULL) AS null_visitor_events,
+  count(DISTINCT user_id) AS logged_in_ids
+FROM fact GROUP BY ALL"""
+
+HOSTNAME_TRAFFIC_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date_parsed AS event_day, hostname, count(*) AS events,
+  count(*) FILTER (WHERE event_name = 'page_view') AS pageviews,
+  count(DISTINCT user_pseudo_id) AS visitors
+FROM fact GROUP BY ALL"""
+
+PURCHASE_REVENUE_DAILY_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date_parsed AS event_day, count(*) AS purchases,
+  count(DISTINCT user_pseudo_id) AS buyers,
+  coalesce(sum(event_value_in_usd), 0.0) AS revenue_usd,
+  sum(event_value_in_usd) / count(event_value_in_usd) AS avg_order_usd,
+  coalesce(sum(event_value_in_usd) FILTER (WHERE user_id IS NOT NULL), 0.0)
+    AS logged_in_revenue_usd
+FROM fact WHERE event_name = 'purchase' GROUP BY ALL"""
+
+CAMPAIGN_PERFORMANCE_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT {_TRAFFIC_LABELS_SQL},
+  count(*) FILTER (WHERE event_name = 'session_start') AS sessions,
+  count(DISTINCT user_pseudo_id) AS visitors,
+  count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+  coalesce(sum(event_value_in_usd) FILTER (WHERE event_name = 'purchase'), 0.0)
+    AS revenue_usd,
+  min(event_date_parsed) AS first_day, max(event_date_parsed) AS last_day
+FROM fact GROUP BY ALL"""
+
+_VISITOR_DAYS_SQL = """
+vdays AS (
+  SELECT user_pseudo_id, event_date_parsed AS day, count(*) AS events
+  FROM fact WHERE user_pseudo_id IS NOT NULL GROUP BY ALL
+),
+firsts AS (SELECT user_pseudo_id, min(day) AS first_day FROM vdays GROUP BY ALL)"""
+
+NEW_VS_RETURNING_VISITORS_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_VISITOR_DAYS_SQL}
+SELECT day AS event_day, count(*) AS visitors,
+  count(*) FILTER (WHERE day = first_day) AS new_visitors,
+  count(*) FILTER (WHERE day <> first_day) AS returning_visitors,
+  coalesce(sum(events) FILTER (WHERE day = first_day), 0)::BIGINT AS new_events
+FROM vdays JOIN firsts USING (user_pseudo_id) GROUP BY day"""
+
+ROLLING_ACTIVE_VISITORS_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_VISITOR_DAYS_SQL},
+cal AS (
+  SELECT unnest(generate_series(min(event_date_parsed), max(event_date_parsed),
+                                INTERVAL 1 DAY))::DATE AS day
+  FROM fact
+)
+SELECT c.day,
+  (SELECT count(DISTINCT user_pseudo_id) FROM vdays v WHERE v.day = c.day) AS dau,
+  (SELECT count(DISTINCT user_pseudo_id) FROM vdays v
+     WHERE v.day BETWEEN c.day - INTERVAL 6 DAY AND c.day) AS wau,
+  (SELECT count(DISTINCT user_pseudo_id) FROM vdays v
+     WHERE v.day BETWEEN c.day - INTERVAL 27 DAY AND c.day) AS mau
+FROM cal c"""
+
+VISITOR_RETENTION_COHORTS_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_VISITOR_DAYS_SQL},
+cohort AS (SELECT user_pseudo_id, date_trunc('week', first_day)::DATE AS cohort_week FROM firsts),
+active AS (
+  SELECT DISTINCT v.user_pseudo_id, c.cohort_week,
+    ((date_trunc('week', v.day)::DATE - c.cohort_week) // 7)::INTEGER AS week_offset
+  FROM vdays v JOIN cohort c USING (user_pseudo_id)
+)
+SELECT a.cohort_week, a.week_offset, count(*) AS visitors,
+  (SELECT count(*) FROM cohort c WHERE c.cohort_week = a.cohort_week) AS cohort_size
+FROM active a GROUP BY a.cohort_week, a.week_offset"""

@@ -15,7 +15,11 @@ from clickfold.functions import dates, urls
 from clickfold.operators.attribution import carry_forward
 from clickfold.operators.pivot import pivot_params
 from clickfold.operators.sequence import previous_row
-from clickfold.plans.fact import build_event_fact_from_events, build_session_attribution
+from clickfold.plans.fact import (
+    EVENTS_CTES_SQL,
+    build_event_fact_from_events,
+    build_session_attribution,
+)
 from clickfold.plans.reports import build_high_volume_visitors
 from clickfold.plans.summaries import named
 from clickfold.schemas import FACT_PARAMS
@@ -287,3 +291,170 @@ def high_volume_visitors(spark: SparkSession, root: str) -> DataFrame:
     fact = build_event_fact_from_events(events)
     return build_high_volume_visitors(fact, events.select("user_pseudo_id", "session_id"))
 
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+
+_SESSIONS_SQL = """
+sess_events AS (
+  SELECT * FROM attributed
+  WHERE user_pseudo_id IS NOT NULL AND session_id IS NOT NULL
+)"""
+
+SESSION_SUMMARY_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_SESSIONS_SQL}
+SELECT user_pseudo_id, session_id,
+  make_timestamp(min(event_timestamp)) AS start_ts,
+  make_timestamp(max(event_timestamp)) AS end_ts,
+  (max(event_timestamp) - min(event_timestamp)) / 1000000.0 AS duration_seconds,
+  count(*) AS events,
+  count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+  first(split_part(page_location, '?', 1) ORDER BY event_timestamp ASC,
+        split_part(page_location, '?', 1) ASC)
+    FILTER (WHERE event_name = 'page_view' AND page_location IS NOT NULL) AS landing_page,
+  first(split_part(page_location, '?', 1) ORDER BY event_timestamp DESC,
+        split_part(page_location, '?', 1) DESC)
+    FILTER (WHERE event_name = 'page_view' AND page_location IS NOT NULL) AS exit_page,
+  first(param_source ORDER BY event_timestamp ASC, param_source DESC)
+    FILTER (WHERE param_source IS NOT NULL) AS entry_source
+FROM sess_events GROUP BY user_pseudo_id, session_id"""
+
+LANDING_PAGE_PERFORMANCE_SQL = f"""
+WITH s AS ({SESSION_SUMMARY_SQL})
+SELECT landing_page, count(*) AS sessions,
+  count(*) FILTER (WHERE page_views <= 1) AS bounces,
+  (count(*) FILTER (WHERE page_views <= 1)) / count(*) AS bounce_rate,
+  quantile_disc(duration_seconds, 0.5) AS median_duration_seconds
+FROM s WHERE landing_page IS NOT NULL GROUP BY landing_page"""
+
+EVENT_FUNNEL_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_SESSIONS_SQL},
+s1 AS (
+  SELECT user_pseudo_id, session_id,
+    min(strptime(event_date, '%Y%m%d')::DATE) AS start_day,
+    min(event_timestamp) FILTER (WHERE event_name = 'session_start') AS t1
+  FROM sess_events GROUP BY ALL
+),
+s2 AS (
+  SELECT s1.*, (SELECT min(e.event_timestamp) FROM sess_events e
+     WHERE e.user_pseudo_id = s1.user_pseudo_id AND e.session_id = s1.session_id
+       AND e.event_name = 'page_view' AND e.event_timestamp >= s1.t1) AS t2
+  FROM s1
+),
+s3 AS (
+  SELECT s2.*, (SELECT min(e.event_timestamp) FROM sess_events e
+     WHERE e.user_pseudo_id = s2.user_pseudo_id AND e.session_id = s2.session_id
+       AND e.event_name = 'scroll' AND e.event_timestamp >= s2.t2) AS t3
+  FROM s2
+),
+s4 AS (
+  SELECT s3.*, (SELECT min(e.event_timestamp) FROM sess_events e
+     WHERE e.user_pseudo_id = s3.user_pseudo_id AND e.session_id = s3.session_id
+       AND e.event_name = 'purchase' AND e.event_timestamp >= s3.t3) AS t4
+  FROM s3
+),
+steps AS (
+  SELECT * FROM (VALUES (1, 'session_start'), (2, 'page_view'), (3, 'scroll'),
+                        (4, 'purchase')) AS t(step, step_name)
+)
+SELECT d.start_day, st.step::INTEGER AS step, st.step_name,
+  (SELECT count(*) FROM s4 WHERE s4.start_day = d.start_day AND
+     CASE st.step WHEN 1 THEN t1 WHEN 2 THEN t2 WHEN 3 THEN t3 ELSE t4 END IS NOT NULL)
+    AS sessions
+FROM (SELECT DISTINCT start_day FROM s4) d CROSS JOIN steps st"""
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {EVENTS_CTES_SQL}, {_SESSIONS_SQL},
+views AS (
+  SELECT user_pseudo_id, session_id, event_timestamp,
+    split_part(page_location, '?', 1) AS page
+  FROM sess_events WHERE event_name = 'page_view' AND page_location IS NOT NULL
+),
+moves AS (
+  SELECT user_pseudo_id, session_id,
+    lag(page) OVER (PARTITION BY user_pseudo_id, session_id
+                    ORDER BY event_timestamp, page) AS from_page,
+    page AS to_page
+  FROM views
+)
+SELECT from_page, to_page, count(*) AS transitions,
+  count(DISTINCT (user_pseudo_id, session_id)) AS sessions
+FROM moves WHERE from_page IS NOT NULL GROUP BY ALL"""
+
+VISITOR_PROFILES_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT user_pseudo_id, min(event_date_parsed) AS first_day,
+  max(event_date_parsed) AS last_day,
+  count(DISTINCT event_date_parsed) AS active_days, count(*) AS events,
+  count(DISTINCT session_id) AS sessions, max(user_id) AS user_id,
+  first(user_company ORDER BY event_timestamp DESC, user_company DESC)
+    FILTER (WHERE user_company IS NOT NULL) AS latest_company,
+  count(*) FILTER (WHERE event_name = 'page_view') AS page_views,
+  count(*) FILTER (WHERE event_name = 'purchase') AS purchases,
+  coalesce(sum(event_value_in_usd) FILTER (WHERE event_name = 'purchase'), 0.0)
+    AS revenue_usd
+FROM fact WHERE user_pseudo_id IS NOT NULL GROUP BY user_pseudo_id"""
+
+ATTRIBUTION_COVERAGE_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date, count(*) AS events,
+  count(*) FILTER (WHERE param_source IS NOT NULL) AS own_source,
+  count(*) FILTER (WHERE source_final IS NOT NULL) AS final_source,
+  count(*) FILTER (WHERE source_final IS NOT NULL AND param_source IS NULL) AS carried,
+  count(*) FILTER (WHERE session_id IS NULL) AS no_session,
+  count(*) FILTER (WHERE user_pseudo_id IS NULL) AS null_visitor
+FROM attributed GROUP BY event_date"""
+
+VISITOR_LOGIN_LINKS_SQL = f"""
+WITH {EVENTS_CTES_SQL},
+links AS (
+  SELECT user_pseudo_id, user_id_param AS login_id,
+    make_timestamp(min(event_timestamp)) AS first_seen,
+    make_timestamp(max(event_timestamp)) AS last_seen, count(*) AS events
+  FROM events WHERE user_pseudo_id IS NOT NULL AND user_id_param IS NOT NULL
+  GROUP BY ALL
+)
+SELECT *, login_id = max(login_id) OVER (PARTITION BY user_pseudo_id) AS is_chosen
+FROM links"""
+
+COMPANY_PLAN_HISTORY_SQL = f"""
+WITH {EVENTS_CTES_SQL},
+r AS (
+  SELECT user_company, user_plan, event_timestamp,
+    lag(user_plan) OVER (PARTITION BY user_company
+                         ORDER BY event_timestamp, user_plan) AS prev_plan,
+    row_number() OVER (PARTITION BY user_company ORDER BY event_timestamp, user_plan) AS rn
+  FROM fact WHERE user_company IS NOT NULL AND user_plan IS NOT NULL
+),
+marked AS (
+  SELECT *, sum(CASE WHEN prev_plan IS NULL OR prev_plan <> user_plan THEN 1 ELSE 0 END)
+      OVER (PARTITION BY user_company ORDER BY rn) AS period
+  FROM r
+),
+periods AS (
+  SELECT user_company, period, min(user_plan) AS user_plan,
+    min(event_timestamp) AS t0, count(*) AS events
+  FROM marked GROUP BY ALL
+)
+SELECT user_company, user_plan, make_timestamp(t0) AS valid_from,
+  make_timestamp(lead(t0) OVER (PARTITION BY user_company ORDER BY period)) AS valid_to,
+  lead(t0) OVER (PARTITION BY user_company ORDER BY period) IS NULL AS is_current,
+  events
+FROM periods"""
+
+HIGH_VOLUME_VISITORS_SQL = f"""
+WITH {EVENTS_CTES_SQL},
+per AS (
+  SELECT user_pseudo_id, count(*) AS events,
+    count(DISTINCT event_date_parsed) AS active_days,
+    count(*) FILTER (WHERE session_id IS NULL) AS events_without_session,
+    bool_or(user_id IS NOT NULL) AS logged_in
+  FROM fact WHERE user_pseudo_id IS NOT NULL GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (ORDER BY events DESC, user_pseudo_id ASC) AS rank FROM per
+)
+SELECT rank::INTEGER AS rank, user_pseudo_id, events,
+  events / (SELECT count(*) FROM fact) AS share, active_days, events_without_session,
+  logged_in
+FROM ranked WHERE rank <= 10"""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.operators.enrich import enrich_page_views, user_day_attributes
-from clickfold.plans.fact import build_event_fact
+from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact
 from clickfold.sources.tables import read_web_events
 
 EVENT_SUMMARY_KEYS = [
@@ -132,3 +132,26 @@ def user_day_attributes_job(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_page_views(spark: SparkSession, root: str) -> DataFrame:
     return enrich_page_views(_fact(spark, root))
+
+
+# ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
+
+USER_DAY_ATTRIBUTES_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT event_date_parsed, user_pseudo_id,
+  max(user_company) AS company_found, max(is_pro_user_flag) AS pro_found
+FROM fact
+WHERE user_company IS NOT NULL OR is_pro_user_flag IS NOT NULL
+GROUP BY event_date_parsed, user_pseudo_id"""
+
+COMPANY_DIMENSION_SQL = f"""
+WITH {EVENTS_CTES_SQL}
+SELECT user_company,
+  first(user_plan ORDER BY event_date_parsed DESC, event_timestamp DESC,
+        user_plan DESC NULLS LAST) AS current_plan,
+  min(event_date_parsed) AS first_seen, max(event_date_parsed) AS last_seen,
+  count(*) AS total_events,
+  NULL::VARCHAR AS customer_tier, NULL::VARCHAR AS market_segment,
+  NULL::VARCHAR AS account_manager
+FROM fact WHERE user_company IS NOT NULL
+GROUP BY user_company"""
