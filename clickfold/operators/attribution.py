@@ -21,6 +21,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickfold.sources.storage import materialize
+
 DEFAULT_BUCKET_MICROS = 3_600_000_000
 SEGMENT = "_segment"
 
@@ -41,6 +43,7 @@ def carry_forward(
     order_col: str | Sequence[str] = "event_timestamp",
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
     visitor_attrs: DataFrame | None = None,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out`` columns holding the last non-null ``src`` value seen at or
     before each event within its session, each column on its own.
@@ -52,7 +55,13 @@ def carry_forward(
 
     ``order_col`` may list several columns; rows equal on all of them see each
     other's values. Buckets are cut on the first, an epoch-microsecond column.
+
+    The input feeds two branches (the in-bucket scan and the per-bucket
+    table), so it is written once first unless ``materialize_input`` is False
+    because the caller already did.
     """
+    if materialize_input:
+        events = materialize(events, "carry-input")
     keys = list(session_keys)
     order = _order_list(order_col)
     bucket = F.floor(F.col(order[0]) / F.lit(bucket_micros)).cast("long")

@@ -48,9 +48,14 @@ def _slot_value(entry: Column, slot: str) -> Column:
 
 
 def param_value(params: Column, spec: ParamSpec) -> Column:
-    """Greatest non-null value of one slot among entries whose key equals spec.key."""
-    matching = F.filter(params, lambda p: p["key"] == F.lit(spec.key))
-    return F.array_max(F.transform(matching, lambda p: _slot_value(p, spec.slot)))
+    """Greatest non-null value of one slot among entries whose key equals spec.key.
+
+    One pass over the array: entries with another key map to null, which
+    ``array_max`` skips.
+    """
+    return F.array_max(
+        F.transform(params, lambda p: F.when(p["key"] == F.lit(spec.key), _slot_value(p, spec.slot)))
+    )
 
 
 def grain_columns() -> list[Column]:
@@ -62,14 +67,31 @@ def grain_columns() -> list[Column]:
     )
 
 
+def spread_by_grain(raw: DataFrame) -> DataFrame:
+    """Grain columns and parameters, hash-distributed by grain when the scan is narrow.
+
+    When the input yields fewer splits than the cluster has cores (a few large
+    files or row groups), the per-row parameter work would run in those few
+    tasks. Distributing rows by the grain first spreads it, and the grouping
+    that follows then needs no second shuffle. With enough splits, rows stay
+    where they were read and are reduced before any shuffle.
+    """
+    narrow = raw.select(*grain_columns(), "event_params")
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() < cores:
+        partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return narrow.repartition(max(partitions, cores), *GRAIN_COLUMNS)
+    return narrow
+
+
 def pivot_params(raw: DataFrame, params: Sequence[ParamSpec] = FACT_PARAMS) -> DataFrame:
     """One row per distinct grain, with one column per parameter spec.
 
     Null grain values group together. Events without any of the keys still give
     a row with null parameter columns.
     """
-    per_row = raw.select(
-        *grain_columns(),
+    per_row = spread_by_grain(raw).select(
+        *GRAIN_COLUMNS,
         *[param_value(F.col("event_params"), spec).alias(spec.column) for spec in params],
     )
     return per_row.groupBy(*GRAIN_COLUMNS).agg(

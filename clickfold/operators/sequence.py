@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickfold.operators.attribution import DEFAULT_BUCKET_MICROS
+from clickfold.sources.storage import materialize
 
 BUCKET_KEY = "_bucket_key"
 
@@ -26,6 +27,7 @@ def previous_row(
     value_cols: Sequence[str],
     out: str = "prev",
     bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: a struct of the previous row's ``order_cols`` and ``value_cols``.
 
@@ -33,7 +35,11 @@ def previous_row(
     match); the first column must be epoch microseconds. The first row of a group
     gets null. Rows tied on the whole order come one after another in an
     unspecified order, so callers order by enough columns to make ties equal.
+    The input feeds two branches, so it is written once first unless the
+    caller already did (``materialize_input=False``).
     """
+    if materialize_input:
+        df = materialize(df, "previous-input")
     group = list(group_cols)
     order = list(order_cols)
     bucket = F.floor(F.col(order[0]) / F.lit(bucket_micros)).cast("long")

@@ -31,6 +31,7 @@ from clickfold.schemas import (
     GEO_COLUMNS,
     GRAIN_COLUMNS,
 )
+from clickfold.sources.storage import materialize
 from clickfold.sources.tables import read_web_events
 
 TRAFFIC_FILL = {
@@ -107,10 +108,18 @@ def build_event_fact_from_events(
 
     ``extra_columns`` keeps further event columns (such as session_id) after
     the 30 fact columns, for reports that need them next to the fact.
+
+    The events are written once, since three branches read them: the login
+    lookup, the in-bucket scan and the per-bucket table.
     """
+    events = materialize(events, "events")
     logins = greatest_per_key(events, "user_id_param", "user_pseudo_id", "user_id")
     filled = carry_forward(
-        events, TRAFFIC_FILL, bucket_micros=bucket_micros, visitor_attrs=logins
+        events,
+        TRAFFIC_FILL,
+        bucket_micros=bucket_micros,
+        visitor_attrs=logins,
+        materialize_input=False,
     )
     parse = dates.parse_yyyymmdd_strict if strict_dates else dates.parse_yyyymmdd
     return filled.select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfold.schemas import FLAT_SCHEMA
+from clickfold.sources.scratch import scratch_dir
 
 
 def partition_path(table: str, column: str, value: str) -> str:
@@ -75,3 +76,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where several branches of a plan read the same expensive input: the
+    input is computed once instead of once per branch, its lineage is cut (a
+    lost executor does not replay it), and readers still prune columns.
+    """
+    path = scratch_dir(df.sparkSession, label)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
