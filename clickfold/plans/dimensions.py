@@ -12,7 +12,12 @@ from pyspark.sql import functions as F
 from clickfold.functions import urls
 from clickfold.operators import keys
 from clickfold.operators.pivot import pivot_params
-from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact, build_session_attribution
+from clickfold.plans.fact import (
+    EVENTS_CTES_SQL,
+    build_event_fact,
+    build_session_attribution,
+    stored_fact,
+)
 from clickfold.schemas import DEVICE_COLUMNS, FACT_PARAMS, GEO_COLUMNS
 from clickfold.sources.tables import read_web_events
 
@@ -184,11 +189,11 @@ def event_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return build_date_dimension(build_event_fact(read_web_events(spark, root)))
+    return build_date_dimension(stored_fact(spark, root))
 
 
 def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return build_daily_volume_anomalies(build_event_fact(read_web_events(spark, root)))
+    return build_daily_volume_anomalies(stored_fact(spark, root))
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----

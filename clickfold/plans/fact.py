@@ -217,6 +217,15 @@ def event_fact(spark: SparkSession, root: str) -> DataFrame:
     return build_event_fact(read_web_events(spark, root))
 
 
+def stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The event fact written once under the checkpoint folder and read back.
+
+    For reports that read the fact in several branches, as the daily refresh
+    does with the fact it stores.
+    """
+    return materialize(event_fact(spark, root), "fact")
+
+
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
 # The tables are views named web_events, company_profiles and refresh_runs.
 # These statements take the opposite route to the Spark plans: parameters are

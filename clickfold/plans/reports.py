@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickfold.operators import keys
 from clickfold.operators.enrich import enrich_page_views
 from clickfold.plans.dimensions import calendar
-from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact
+from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact, stored_fact
 from clickfold.plans.summaries import build_company_dimension, distinct_visitors, named
 from clickfold.sources.tables import read_web_events
 
@@ -305,7 +305,7 @@ def top_pages_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_companies(spark: SparkSession, root: str) -> DataFrame:
-    return build_top_companies(build_company_dimension(_fact(spark, root)))
+    return build_top_companies(build_company_dimension(stored_fact(spark, root)))
 
 
 def daily_active_visitors(spark: SparkSession, root: str) -> DataFrame:
@@ -325,23 +325,23 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_vs_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
-    return build_new_vs_returning(_fact(spark, root))
+    return build_new_vs_returning(stored_fact(spark, root))
 
 
 def rolling_active_visitors(spark: SparkSession, root: str) -> DataFrame:
-    return build_rolling_active_visitors(_fact(spark, root))
+    return build_rolling_active_visitors(stored_fact(spark, root))
 
 
 def visitor_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return build_visitor_retention_cohorts(_fact(spark, root))
+    return build_visitor_retention_cohorts(stored_fact(spark, root))
 
 
 def company_readership(spark: SparkSession, root: str) -> DataFrame:
-    return build_company_readership(enrich_page_views(_fact(spark, root)))
+    return build_company_readership(enrich_page_views(stored_fact(spark, root)))
 
 
 def pro_readership(spark: SparkSession, root: str) -> DataFrame:
-    return build_pro_readership(enrich_page_views(_fact(spark, root)))
+    return build_pro_readership(enrich_page_views(stored_fact(spark, root)))
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----

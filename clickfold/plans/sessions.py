@@ -23,6 +23,7 @@ from clickfold.plans.fact import (
 from clickfold.plans.reports import build_high_volume_visitors
 from clickfold.plans.summaries import named
 from clickfold.schemas import FACT_PARAMS
+from clickfold.sources.storage import materialize
 from clickfold.sources.tables import read_web_events
 
 SESSION = ["user_pseudo_id", "session_id"]
@@ -102,11 +103,14 @@ def build_event_funnel(attributed: DataFrame, steps: list[str] = FUNNEL_STEPS) -
     sessions still in the funnel and one grouped minimum, so a session's events
     never need to be in one task.
     """
-    ev = in_sessions(attributed).select(
-        *SESSION,
-        "event_name",
-        "event_timestamp",
-        dates.parse_yyyymmdd("event_date").alias("day"),
+    ev = materialize(
+        in_sessions(attributed).select(
+            *SESSION,
+            "event_name",
+            "event_timestamp",
+            dates.parse_yyyymmdd("event_date").alias("day"),
+        ),
+        "funnel-events",
     )
     reached = ev.groupBy(*SESSION).agg(
         F.min("day").alias("start_day"),
@@ -287,9 +291,11 @@ def company_plan_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def high_volume_visitors(spark: SparkSession, root: str) -> DataFrame:
-    events = _events(spark, root)
-    fact = build_event_fact_from_events(events)
-    return build_high_volume_visitors(fact, events.select("user_pseudo_id", "session_id"))
+    fact = materialize(
+        build_event_fact_from_events(_events(spark, root), extra_columns=("session_id",)),
+        "fact",
+    )
+    return build_high_volume_visitors(fact, fact.select("user_pseudo_id", "session_id"))
 
 
 

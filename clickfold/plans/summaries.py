@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.operators.enrich import enrich_page_views, user_day_attributes
-from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact
+from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact, stored_fact
 from clickfold.sources.tables import read_web_events
 
 EVENT_SUMMARY_KEYS = [
@@ -119,7 +119,7 @@ def daily_event_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_content_summary(spark: SparkSession, root: str) -> DataFrame:
-    return build_daily_content_summary(_fact(spark, root))
+    return build_daily_content_summary(stored_fact(spark, root))
 
 
 def company_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +131,7 @@ def user_day_attributes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_page_views(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_page_views(_fact(spark, root))
+    return enrich_page_views(stored_fact(spark, root))
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
