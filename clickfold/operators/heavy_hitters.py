@@ -1,0 +1,57 @@
+"""Frequent values in one pass with bounded memory (Misra-Gries summaries).
+
+Each task keeps at most ``capacity`` counters for the values it reads. A
+batch of values is counted with pandas, added to the counters, and when more
+than ``capacity`` remain, the (capacity+1)-th largest count is subtracted from
+all and counters at or below zero are dropped. Each summary undercounts a
+value by at most n/(capacity+1), n being the rows that task read, so the
+per-task summaries added together undercount by at most T/(capacity+1) over
+all T rows, and never overcount. The merged table holds at most
+capacity x tasks rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from clickfold.functions.shipping import ship_by_value
+
+ship_by_value(sys.modules[__name__])
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def summarize_partition(
+    batches: Iterator[pd.DataFrame], column: str, capacity: int
+) -> Iterator[pd.DataFrame]:
+    counts = pd.Series(dtype="int64")
+    for batch in batches:
+        values = batch[column].dropna()
+        if values.empty:
+            continue
+        counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
+        counts = _prune(counts, capacity)
+    yield pd.DataFrame({"value": counts.index.astype(str), "count": counts.to_numpy(dtype="int64")})
+
+
+def misra_gries(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """(value, count) lower bounds for the frequent non-null values of ``column``."""
+    schema = T.StructType(
+        [T.StructField("value", T.StringType()), T.StructField("count", T.LongType())]
+    )
+    partials = df.select(column).mapInPandas(
+        lambda it: summarize_partition(it, column, capacity), schema
+    )
+    return partials.groupBy("value").agg(F.sum("count").alias("count"))
