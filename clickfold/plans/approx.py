@@ -17,7 +17,12 @@ from clickfold.operators.heavy_hitters import misra_gries
 from clickfold.plans.dimensions import calendar
 from clickfold.plans.fact import event_fact, stored_fact
 from clickfold.plans.sessions import session_summary as session_summary_job
-from clickfold.plans.summaries import CONTENT_SUMMARY_KEYS, EVENT_SUMMARY_KEYS, named
+from clickfold.plans.summaries import (
+    CONTENT_COLUMNS,
+    CONTENT_SUMMARY_KEYS,
+    EVENT_SUMMARY_KEYS,
+    named,
+)
 
 # log2 of the number of HLL buckets: relative standard error about 1.04/sqrt(2^k).
 HLL_LG_K = 14
@@ -164,11 +169,13 @@ def approx_daily_event_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_daily_content_summary(spark: SparkSession, root: str) -> DataFrame:
-    return build_approx_daily_content_summary(stored_fact(spark, root))
+    return build_approx_daily_content_summary(stored_fact(spark, root, CONTENT_COLUMNS))
 
 
 def approx_rolling_active_visitors(spark: SparkSession, root: str) -> DataFrame:
-    return build_approx_rolling_active_visitors(stored_fact(spark, root))
+    return build_approx_rolling_active_visitors(
+        stored_fact(spark, root, ("user_pseudo_id", "event_date_parsed"))
+    )
 
 
 def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -176,4 +183,4 @@ def approx_session_duration_quantiles(spark: SparkSession, root: str) -> DataFra
 
 
 def approx_top_pages(spark: SparkSession, root: str) -> DataFrame:
-    return build_approx_top_pages(stored_fact(spark, root))
+    return build_approx_top_pages(stored_fact(spark, root, ("event_name", "page_url_clean")))

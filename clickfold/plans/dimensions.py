@@ -189,11 +189,11 @@ def event_dimension(spark: SparkSession, root: str) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return build_date_dimension(stored_fact(spark, root))
+    return build_date_dimension(stored_fact(spark, root, ("event_date_parsed",)))
 
 
 def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return build_daily_volume_anomalies(stored_fact(spark, root))
+    return build_daily_volume_anomalies(stored_fact(spark, root, ("event_date_parsed",)))
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----

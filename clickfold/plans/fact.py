@@ -217,13 +217,18 @@ def event_fact(spark: SparkSession, root: str) -> DataFrame:
     return build_event_fact(read_web_events(spark, root))
 
 
-def stored_fact(spark: SparkSession, root: str) -> DataFrame:
+def stored_fact(spark: SparkSession, root: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """The event fact written once under the checkpoint folder and read back.
 
     For reports that read the fact in several branches, as the daily refresh
-    does with the fact it stores.
+    does with the fact it stores. Given ``columns``, only those are computed
+    and stored: Catalyst prunes every step of the fact they do not need (the
+    key hashing, the session window, the login lookup).
     """
-    return materialize(event_fact(spark, root), "fact")
+    fact = event_fact(spark, root)
+    if columns:
+        fact = fact.select(*columns)
+    return materialize(fact, "fact")
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----

@@ -200,4 +200,9 @@ def pro_propensity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_events_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return seasonal_forecast(materialize(daily_series(stored_fact(spark, root)), "daily-series"))
+    return seasonal_forecast(
+        materialize(
+            daily_series(stored_fact(spark, root, ("user_pseudo_id", "event_date_parsed"))),
+            "daily-series",
+        )
+    )

@@ -14,10 +14,19 @@ from clickfold.operators import keys
 from clickfold.operators.enrich import enrich_page_views
 from clickfold.plans.dimensions import calendar
 from clickfold.plans.fact import EVENTS_CTES_SQL, build_event_fact, stored_fact
-from clickfold.plans.summaries import build_company_dimension, distinct_visitors, named
+from clickfold.plans.summaries import (
+    CONTENT_COLUMNS,
+    build_company_dimension,
+    distinct_visitors,
+    named,
+)
 from clickfold.sources.tables import read_web_events
 
 
+# Fact columns the per-visitor-day reports read.
+VISITOR_DAY = ("user_pseudo_id", "event_date_parsed")
+
+
 def _n() -> Column:
     return F.count(F.lit(1))
 
@@ -305,7 +314,13 @@ def top_pages_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_companies(spark: SparkSession, root: str) -> DataFrame:
-    return build_top_companies(build_company_dimension(stored_fact(spark, root)))
+    return build_top_companies(
+        build_company_dimension(
+            stored_fact(
+                spark, root, ("user_company", "user_plan", "event_date_parsed", "event_timestamp")
+            )
+        )
+    )
 
 
 def daily_active_visitors(spark: SparkSession, root: str) -> DataFrame:
@@ -325,23 +340,23 @@ def campaign_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def new_vs_returning_visitors(spark: SparkSession, root: str) -> DataFrame:
-    return build_new_vs_returning(stored_fact(spark, root))
+    return build_new_vs_returning(stored_fact(spark, root, VISITOR_DAY))
 
 
 def rolling_active_visitors(spark: SparkSession, root: str) -> DataFrame:
-    return build_rolling_active_visitors(stored_fact(spark, root))
+    return build_rolling_active_visitors(stored_fact(spark, root, VISITOR_DAY))
 
 
 def visitor_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
-    return build_visitor_retention_cohorts(stored_fact(spark, root))
+    return build_visitor_retention_cohorts(stored_fact(spark, root, VISITOR_DAY))
 
 
 def company_readership(spark: SparkSession, root: str) -> DataFrame:
-    return build_company_readership(enrich_page_views(stored_fact(spark, root)))
+    return build_company_readership(enrich_page_views(stored_fact(spark, root, CONTENT_COLUMNS)))
 
 
 def pro_readership(spark: SparkSession, root: str) -> DataFrame:
-    return build_pro_readership(enrich_page_views(stored_fact(spark, root)))
+    return build_pro_readership(enrich_page_views(stored_fact(spark, root, CONTENT_COLUMNS)))
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----

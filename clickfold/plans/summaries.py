@@ -32,6 +32,18 @@ CONTENT_SUMMARY_KEYS = [
     "user_company",
     "is_pro_user_flag",
 ]
+# Fact columns that page-view enrichment and the content summary read.
+CONTENT_COLUMNS = (
+    "event_date_parsed",
+    "user_pseudo_id",
+    "event_timestamp",
+    "event_name",
+    "page_sk",
+    "traffic_sk",
+    "geo_sk",
+    "user_company",
+    "is_pro_user_flag",
+)
 PLACEHOLDER_COLUMNS = ["customer_tier", "market_segment", "account_manager"]
 
 
@@ -119,7 +131,7 @@ def daily_event_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_content_summary(spark: SparkSession, root: str) -> DataFrame:
-    return build_daily_content_summary(stored_fact(spark, root))
+    return build_daily_content_summary(stored_fact(spark, root, CONTENT_COLUMNS))
 
 
 def company_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -131,7 +143,7 @@ def user_day_attributes_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enriched_page_views(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_page_views(stored_fact(spark, root))
+    return enrich_page_views(stored_fact(spark, root, CONTENT_COLUMNS))
 
 
 # ---- the same results in plain SQL (DuckDB dialect), for cross-checking -----
