@@ -162,3 +162,14 @@ def test_company_merge_day_by_day_matches_full(spark, sample_dir, out_dir):
     cols = ["user_company", "first_seen", "last_seen", "total_events"]
     assert rows(merged.select(*cols)) == rows(full.select(*cols))
     assert merged.count() == merged.select("user_company").distinct().count()
+
+
+def test_incremental_refresh_equals_full(spark, sample_dir, out_dir):
+    days = shard_days(spark, sample_dir)
+    chosen = days[:3] + days[-2:]
+    a, b = f"{out_dir}/full", f"{out_dir}/incremental"
+    for d in chosen:
+        refresh.refresh(spark, sample_dir, a, d)
+    for d in chosen + [chosen[1]]:
+        refresh.refresh(spark, sample_dir, b, d, incremental=True)
+    assert tables(spark, b) == tables(spark, a)
