@@ -2,7 +2,7 @@
 
 Each iteration is a distributed join of the edge list with the current node
 values followed by a grouped aggregation; only convergence figures (a few
-numbers) reach the driver. Node values are cut from their lineage with
+numbers) reach Spark's driver. Node values are cut from their lineage with
 ``checkpoint()`` (written to the session's checkpoint folder, so a lost
 executor does not force a replay of every earlier iteration).
 """

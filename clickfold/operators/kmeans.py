@@ -4,7 +4,7 @@ Spark ML's k-means (k-means|| seeding, Lloyd iterations) gives the start;
 Lloyd steps then continue as DataFrame passes until no row changes segment,
 so every row is nearest (ties to the lower segment) to the mean of its own
 segment. Each pass is one projection and one grouped mean; only the k centres
-(k x features numbers) travel to the driver.
+(k x features numbers) travel to Spark's driver.
 """
 
 from __future__ import annotations

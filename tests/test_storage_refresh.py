@@ -173,3 +173,13 @@ def test_incremental_refresh_equals_full(spark, sample_dir, out_dir):
     for d in chosen + [chosen[1]]:
         refresh.refresh(spark, sample_dir, b, d, incremental=True)
     assert tables(spark, b) == tables(spark, a)
+
+
+def test_day_shard_scan_matches_refresh_skips(spark, sample_dir):
+    out = {r.run_date: r for r in refresh.day_shard_scan(spark, sample_dir).collect()}
+    shards = set(shard_days(spark, sample_dir))
+    assert {d for d, r in out.items() if r.status == "found"} == shards
+    raw = read_web_events(spark, sample_dir)
+    for d in list(shards)[:3]:
+        assert out[d].raw_rows == raw.where(F.col("shard_date") == d).count()
+        assert out[d].flat_rows == flatten_events(read_shard(spark, sample_dir, d), d).count()
