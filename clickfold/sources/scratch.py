@@ -3,14 +3,23 @@
 They live under the session's ``spark.checkpoint.dir``, the shared folder a
 cluster names for lineage cuts, so every executor can reach them. Nothing here
 falls back to a machine-local folder.
+
+Jobs that know when their intermediates are no longer read (a refresh, one
+streaming micro-batch) open a ``scratch_scope``: folders made inside it are
+deleted when it closes. Only folders made in that scope are ever deleted.
 """
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_scopes = threading.local()
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     root = spark.sparkContext.getCheckpointDir()
@@ -25,4 +34,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path under the checkpoint folder (not yet created)."""
-    return f"{checkpoint_root(spark)}/clickfold-{label}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/clickfold-{label}-{uuid.uuid4().hex[:12]}"
+    stack = getattr(_scopes, "stack", None)
+    if stack:
+        stack[-1].append(path)
+    return path
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
+    """Delete the scratch folders made inside this block when it ends."""
+    if not hasattr(_scopes, "stack"):
+        _scopes.stack = []
+    made: list[str] = []
+    _scopes.stack.append(made)
+    try:
+        yield made
+    finally:
+        _scopes.stack.pop()
+        for path in made:
+            _delete(spark, path)

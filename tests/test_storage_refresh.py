@@ -183,3 +183,17 @@ def test_day_shard_scan_matches_refresh_skips(spark, sample_dir):
     for d in list(shards)[:3]:
         assert out[d].raw_rows == raw.where(F.col("shard_date") == d).count()
         assert out[d].flat_rows == flatten_events(read_shard(spark, sample_dir, d), d).count()
+
+
+def test_refresh_leaves_no_scratch_folders(spark, sample_dir, out_dir):
+    from pathlib import Path
+
+    from clickfold.sources.scratch import checkpoint_root
+
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    before = {p.name for p in root.iterdir() if p.name.startswith("clickfold-")}
+    day = shard_days(spark, sample_dir)[0]
+    refresh.refresh(spark, sample_dir, out_dir, day)
+    refresh.refresh(spark, sample_dir, out_dir, day, incremental=True)
+    after = {p.name for p in root.iterdir() if p.name.startswith("clickfold-")}
+    assert after == before
