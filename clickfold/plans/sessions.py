@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from clickfold.functions import dates, urls
 from clickfold.operators.attribution import carry_forward
 from clickfold.operators.pivot import pivot_params
+from clickfold.operators.selection import kth_smallest
 from clickfold.operators.sequence import previous_row
 from clickfold.plans.fact import (
     EVENTS_CTES_SQL,
@@ -73,25 +74,29 @@ def build_session_summary(attributed: DataFrame) -> DataFrame:
 
 
 def build_landing_page_performance(sessions: DataFrame) -> DataFrame:
-    """Sessions, bounces and the lower median duration per landing page."""
-    return (
-        sessions.where(F.col("landing_page").isNotNull())
-        .groupBy("landing_page")
-        .agg(
-            _n().alias("sessions"),
-            F.count_if(F.col("page_views") <= 1).alias("bounces"),
-            # Lower median: the value at position ceil(n/2) in ascending order.
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_seconds)").alias(
-                "median_duration_seconds"
-            ),
-        )
-        .select(
-            "landing_page",
-            "sessions",
-            "bounces",
-            (F.col("bounces") / F.col("sessions")).alias("bounce_rate"),
-            F.col("median_duration_seconds").cast("double"),
-        )
+    """Sessions, bounces and the lower median duration per landing page.
+
+    The median is the value at rank ceil(n/2), found by a distributed selection
+    so that a very popular landing page is never gathered into one task.
+    """
+    landed = materialize(
+        sessions.where(F.col("landing_page").isNotNull()).select(
+            "landing_page", "page_views", "duration_seconds"
+        ),
+        "landed",
+    )
+    counts = landed.groupBy("landing_page").agg(
+        _n().alias("sessions"),
+        F.count_if(F.col("page_views") <= 1).alias("bounces"),
+    )
+    ranks = counts.select("landing_page", F.ceil(F.col("sessions") / 2).cast("long").alias("k"))
+    medians = kth_smallest(landed, "landing_page", "duration_seconds", ranks)
+    return counts.join(medians.drop("k"), "landing_page", "left").select(
+        "landing_page",
+        "sessions",
+        "bounces",
+        (F.col("bounces") / F.col("sessions")).alias("bounce_rate"),
+        F.col("duration_seconds").cast("double").alias("median_duration_seconds"),
     )
 
 

@@ -111,3 +111,21 @@ def test_normalize_text():
     assert normalize_text("CAFÉ LTDA") == normalize_text("café ltda")
     assert normalize_text("Cafe\u0301 Ltda") == "café ltda"
     assert normalize_text(None) is None
+
+
+def test_kth_smallest_matches_sorting(spark):
+    from clickfold.operators.selection import kth_smallest
+
+    rng = random.Random(3)
+    rows = [("hot", float(rng.randint(0, 50))) for _ in range(3000)]
+    rows += [(f"g{i}", float(rng.random())) for i in range(40) for _ in range(rng.randint(1, 7))]
+    rows += [("hot", None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    wanted = [(g, k) for g, vs in groups.items() for k in {1, (len(vs) + 1) // 2, len(vs)}]
+    ranks = spark.createDataFrame(wanted, "g string, k long")
+    got = {(r.g, r.k): r.v for r in kth_smallest(df, "g", "v", ranks, partitions=7).collect()}
+    assert got == {(g, k): sorted(groups[g])[k - 1] for g, k in wanted}
