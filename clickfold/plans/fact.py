@@ -146,6 +146,32 @@ def build_event_fact_from_events(
     ).select(*FACT_COLUMNS, *extra_columns)
 
 
+def first_bad_event_date(rows: DataFrame) -> str | None:
+    """An event_date that is not a real YYYYMMDD date, or None if all are.
+
+    Reads only the event_date column and stops at the first offender.
+    """
+    bad = (
+        rows.where(F.col("event_date").isNotNull() & ~dates.is_yyyymmdd("event_date"))
+        .select("event_date")
+        .limit(1)
+        .collect()
+    )
+    return bad[0][0] if bad else None
+
+
+def write_event_fact(raw: DataFrame, path: str) -> None:
+    """Overwrite the stored fact with the fact of ``raw``, or fail writing nothing.
+
+    An overwrite clears its target before the job runs, so the dates are
+    checked first: a bad event_date fails before anything is touched.
+    """
+    bad = first_bad_event_date(raw)
+    if bad is not None:
+        raise ValueError(f"event_date is not a YYYYMMDD date: {bad!r}")
+    build_event_fact(raw, strict_dates=False).write.mode("overwrite").parquet(path)
+
+
 def build_event_time_fields(raw: DataFrame) -> DataFrame:
     """Reporting day against UTC date, per distinct (event_date, event_timestamp)."""
     pairs = raw.select("event_date", "event_timestamp").distinct()

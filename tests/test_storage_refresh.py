@@ -197,3 +197,17 @@ def test_refresh_leaves_no_scratch_folders(spark, sample_dir, out_dir):
     refresh.refresh(spark, sample_dir, out_dir, day, incremental=True)
     after = {p.name for p in root.iterdir() if p.name.startswith("clickfold-")}
     assert after == before
+
+
+def test_bad_event_date_fails_without_writing(spark, sample_dir, out_dir):
+    from clickfold.plans.fact import write_event_fact
+
+    raw = read_web_events(spark, sample_dir)
+    path = f"{out_dir}/fact"
+    write_event_fact(raw, path)
+    before = rows(spark.read.parquet(path))
+    # A made-up row whose event_date is not a calendar date.
+    broken = raw.limit(1).withColumn("event_date", F.lit("20260230"))
+    with pytest.raises(ValueError):
+        write_event_fact(raw.unionByName(broken), path)
+    assert rows(spark.read.parquet(path)) == before
