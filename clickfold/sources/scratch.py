@@ -11,6 +11,7 @@ deleted when it closes. Only folders made in that scope are ever deleted.
 
 from __future__ import annotations
 
+import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -22,9 +23,17 @@ _scopes = threading.local()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    When none is set and Spark runs in local mode (one machine, so every
+    executor sees the same disk), a fresh temporary folder is set as the
+    checkpoint folder. On a cluster an unset folder is an error.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickfold-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder all executors share"
