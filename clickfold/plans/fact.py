@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import dates, urls
 from clickfold.operators import keys
-from clickfold.operators.flatten import flatten_events
 from clickfold.operators.attribution import (
     DEFAULT_BUCKET_MICROS,
     carry_forward,
     greatest_per_key,
     stitch_identity,
 )
+from clickfold.operators.flatten import flatten_events
 from clickfold.operators.pivot import pivot_flat_params, pivot_params
 from clickfold.schemas import (
     DEVICE_COLUMNS,
@@ -48,7 +48,8 @@ def build_session_attribution(
     return carry_forward(events, TRAFFIC_FILL, bucket_micros=bucket_micros)
 
 
-def build_url_parts(page_location: str = "page_location") -> list:
+def url_part_columns(page_location: str = "page_location") -> list:
+    """Host, clean URL and path of a page URL column."""
     return [
         urls.url_host(page_location).alias("hostname"),
         urls.url_clean(page_location).alias("page_url_clean"),
@@ -224,7 +225,7 @@ def url_parts(spark: SparkSession, root: str) -> DataFrame:
         .select(F.col("p.value.string_value").alias("page_location"))
         .distinct()
     )
-    return locations.select("page_location", *build_url_parts("page_location"))
+    return locations.select("page_location", *url_part_columns("page_location"))
 
 
 def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
