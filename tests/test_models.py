@@ -62,3 +62,27 @@ def test_forecast_backtest_beats_flat_mean(spark, sample_dir):
     err = (fc["events_forecast"].to_numpy() - future["events"].to_numpy())
     flat = history["events"].iloc[-28:].mean() - future["events"].to_numpy()
     assert np.abs(err).mean() <= np.abs(flat).mean() * 1.5
+
+
+def test_page_rank_matches_dense_solution(spark):
+    from clickfold.operators.graph import weighted_pagerank
+
+    edges = [("a", "b", 3), ("b", "a", 1), ("b", "c", 1), ("c", "c", 2), ("a", "d", 1), ("e", "a", 4)]
+    df = spark.createDataFrame(edges, "src string, dst string, weight long")
+    got = {r["node"]: r["rank"] for r in weighted_pagerank(df).collect()}
+    nodes = sorted({s for s, _, _ in edges} | {t for _, t, _ in edges})
+    idx = {v: i for i, v in enumerate(nodes)}
+    n, d = len(nodes), 0.85
+    out = {v: sum(w for s, _, w in edges if s == v) for v in nodes}
+    m = np.zeros((n, n))
+    for s, t, w in edges:
+        m[idx[t], idx[s]] += w / out[s]
+    for v in nodes:
+        if out[v] == 0:
+            m[:, idx[v]] += 1.0 / n
+    # rank = (1-d)/N + d M rank, summing to 1
+    expected = np.linalg.solve(np.eye(n) - d * m, np.full(n, (1 - d) / n))
+    expected /= expected.sum()
+    for v in nodes:
+        assert abs(got[v] - expected[idx[v]]) < 1e-9, v
+    assert abs(sum(got.values()) - 1.0) < 1e-12
