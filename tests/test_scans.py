@@ -10,7 +10,7 @@ from clickfold.operators.attribution import carry_forward
 from clickfold.operators.pivot import pivot_params
 from clickfold.operators.sequence import previous_row
 from clickfold.sources.tables import read_web_events
-from sql_checks import canonical
+from sql_compare import canonical
 
 ROW = st.tuples(
     st.sampled_from(["a", "b", None]),

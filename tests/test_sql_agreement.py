@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clickfold.plans import companies, dimensions, fact, raw_quality, reports, sessions, summaries
-from sql_checks import compare
+from sql_compare import compare
 
 CASES = {
     "flatten_events": (fact.flatten_all_shards, fact.FLATTEN_EVENTS_SQL),

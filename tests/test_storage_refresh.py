@@ -13,7 +13,7 @@ from clickfold.plans.fact import build_event_fact, build_event_fact_from_flat
 from clickfold.plans.summaries import build_company_dimension
 from clickfold.sources import storage
 from clickfold.sources.tables import read_shard, read_table, read_web_events
-from sql_checks import canonical
+from sql_compare import canonical
 
 DERIVED = [
     refresh.FACT,
