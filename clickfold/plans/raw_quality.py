@@ -80,20 +80,39 @@ def row_problems(raw: DataFrame) -> dict[str, Column]:
     }
 
 
+def exact_repeats_per_shard(raw: DataFrame) -> DataFrame:
+    """Rows beyond the first of each group of identical raw rows, per shard.
+
+    Identical rows have identical 64-bit fingerprints, so only rows whose
+    fingerprint occurs more than once in their shard can be repeats: the
+    fingerprints are counted first (a few bytes per row cross the shuffle)
+    and only those candidate rows are then grouped on their full content,
+    which keeps the count exact whatever the hash collisions.
+    """
+    cols = RAW_EVENT_SCHEMA.names
+    fingerprinted = raw.withColumn("_fp", F.xxhash64(*cols))
+    repeated = (
+        fingerprinted.groupBy("shard_date", "_fp")
+        .agg(_n().alias("_k"))
+        .where(F.col("_k") > 1)
+        .select("shard_date", "_fp")
+    )
+    candidates = fingerprinted.join(repeated, ["shard_date", "_fp"], "left_semi")
+    return (
+        candidates.groupBy(*cols)
+        .agg(_n().alias("_copies"))
+        .groupBy("shard_date")
+        .agg(F.sum(F.col("_copies") - 1).cast("long").alias("exact_repeat"))
+    )
+
+
 def build_raw_event_checks(raw: DataFrame) -> DataFrame:
     """One row per shard and check with the number of rows it flags."""
     problems = row_problems(raw)
     per_shard = raw.groupBy("shard_date").agg(
         *[F.count_if(cond).alias(name) for name, cond in problems.items()]
     )
-    all_cols = RAW_EVENT_SCHEMA.names
-    repeats = (
-        raw.groupBy(*all_cols)
-        .agg(_n().alias("_copies"))
-        .groupBy("shard_date")
-        .agg(F.sum(F.col("_copies") - 1).alias("exact_repeat"))
-    )
-    joined = per_shard.join(repeats, "shard_date", "left")
+    joined = per_shard.join(exact_repeats_per_shard(raw), "shard_date", "left")
     stacked = F.array(
         *[
             F.struct(F.lit(c).alias("check_name"), F.coalesce(F.col(c), F.lit(0)).cast("long").alias("rows"))
@@ -173,9 +192,12 @@ def build_device_mix_daily(events: DataFrame) -> DataFrame:
 def build_duplicate_event_report(raw: DataFrame) -> DataFrame:
     rows = raw.groupBy("shard_date").agg(_n().alias("rows"))
     distinct_rows = (
-        raw.groupBy(*RAW_EVENT_SCHEMA.names).agg(F.lit(1).alias("_one"))
-        .groupBy("shard_date")
-        .agg(_n().alias("distinct_rows"))
+        rows.join(exact_repeats_per_shard(raw), "shard_date", "left")
+        .select(
+            "shard_date",
+            (F.col("rows") - F.coalesce(F.col("exact_repeat"), F.lit(0))).alias("distinct_rows"),
+        )
+        .drop("rows")
     )
     grain = (
         raw.select("shard_date", *grain_columns())

@@ -65,3 +65,20 @@ def test_pivot_wide_and_narrow_paths_agree(spark, sample_dir):
     narrow = pivot_params(raw)
     wide = pivot_params(raw.repartition(spark.sparkContext.defaultParallelism * 2))
     assert canonical(tuple(r) for r in narrow.collect()) == canonical(tuple(r) for r in wide.collect())
+
+
+def test_exact_repeats_by_fingerprint(spark, odd_dir):
+    from clickfold.plans.raw_quality import exact_repeats_per_shard
+    from clickfold.schemas import RAW_EVENT_SCHEMA
+
+    raw = read_web_events(spark, odd_dir)
+    brute = {
+        r[0]: r[1]
+        for r in raw.groupBy(*RAW_EVENT_SCHEMA.names)
+        .count()
+        .groupBy("shard_date")
+        .agg(F.sum(F.col("count") - 1))
+        .collect()
+    }
+    fast = {r[0]: r[1] for r in exact_repeats_per_shard(raw).collect()}
+    assert {k: v for k, v in brute.items() if v} == {k: v for k, v in fast.items() if v}
