@@ -24,7 +24,7 @@ from clickfold.plans.summaries import (
 from clickfold.schemas import FACT_PARAMS, GRAIN_COLUMNS, ParamSpec, RAW_EVENT_SCHEMA
 from clickfold.operators.pivot import grain_columns
 from clickfold.sources.scratch import scratch_dir
-from clickfold.sources.storage import read_files, write_days
+from clickfold.sources.storage import materialize, read_files, write_days
 from clickfold.sources.tables import read_web_events
 
 SESSION_KEY = "ga_session_id"
@@ -291,7 +291,8 @@ CUSTOM_PARAMS = [
 def build_summary_reconciliation(raw: DataFrame) -> DataFrame:
     """Cross-checks between flat rows, the fact, both summaries and the dimension."""
     events = pivot_params(raw, FACT_PARAMS)
-    fact = build_event_fact_from_events(events)
+    # Four checks read the fact, so it is written once.
+    fact = materialize(build_event_fact_from_events(events), "fact")
     flat = flatten_events(raw)
     event_summary = build_daily_event_summary(fact)
     content = build_daily_content_summary(fact)

@@ -211,3 +211,10 @@ def test_bad_event_date_fails_without_writing(spark, sample_dir, out_dir):
     with pytest.raises(ValueError):
         write_event_fact(raw.unionByName(broken), path)
     assert rows(spark.read.parquet(path)) == before
+
+
+def test_summary_reconciliation_all_ok(spark, odd_dir):
+    from clickfold.plans import raw_quality
+
+    checks = raw_quality.summary_reconciliation(spark, odd_dir).collect()
+    assert len(checks) == 6 and all(c.ok for c in checks), checks
