@@ -12,42 +12,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickfold.sources.scratch import stored
 
-def bipartite_components(
-    edges: DataFrame, left: str, right: str, max_iterations: int = 100
-) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph, labelled by the least left id.
 
-    ``edges`` holds distinct (left, right) pairs with both ids non-null. Returns
-    (left nodes with ``component``, right nodes with ``component``). Labels
-    spread by alternating minimum steps: right takes the least label of its
-    left neighbours, then left takes the least label of its right neighbours.
+def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node of an undirected graph given as links.
+
+    ``component`` is the least node that can be reached. Alternates two steps
+    until nothing changes: every node passes the least node it knows to its
+    greater neighbours, then to its smaller ones. Chains shorten by half each
+    round, so a path of n nodes takes about log n rounds. Links with a null end
+    are ignored; a link from a node to itself makes it a component.
     """
-    labels = edges.select(left).distinct().withColumn("component", F.col(left)).checkpoint()
-    for _ in range(max_iterations):
-        right_labels = (
-            edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-        )
-        proposed = (
-            edges.join(right_labels, right).groupBy(left).agg(F.min("component").alias("_new"))
+    ends = links.select(F.col(left).alias("node"), F.col(right).alias("near")).dropna()
+    ends = stored(
+        ends.select(F.greatest("node", "near").alias("node"), F.least("node", "near").alias("near"))
+        .distinct(),
+        "links",
+    )
+    loops = ends.where(F.col("node") == F.col("near")).select("node", F.col("near").alias("component"))
+    tree, state = ends.where(F.col("node") != F.col("near")), None
+    while True:
+        both = tree.unionByName(tree.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        least = both.groupBy("node").agg(F.min("near").alias("least"))
+        upward = (
+            both.join(least, "node")
+            .where(F.col("near") > F.col("node"))
+            .select(F.col("near").alias("node"), F.least("node", "least").alias("near"))
+            .distinct()
         )
-        updated = (
-            labels.join(proposed, left, "left")
-            .select(
-                left,
-                F.least(F.col("component"), F.coalesce(F.col("_new"), F.col("component"))).alias(
-                    "component"
-                ),
-                (F.col("_new") < F.col("component")).alias("_changed"),
-            )
-            .checkpoint()
+        least = upward.groupBy("node").agg(F.min("near").alias("least"))
+        downward = upward.join(least, "node").where(F.col("near") != F.col("least"))
+        tree = stored(
+            downward.select(F.col("near").alias("node"), F.col("least").alias("near"))
+            .unionByName(least.withColumnRenamed("least", "near"))
+            .distinct(),
+            "links",
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+        before, state = state, tree.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near"))).first()
+        if state == before:
             break
-    right_labels = edges.join(labels, left).groupBy(right).agg(F.min("component").alias("component"))
-    return labels, right_labels
+    members = tree.select("node", F.col("near").alias("component"))
+    heads = tree.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct()
+    return members.unionByName(heads).unionByName(loops).groupBy("node").agg(
+        F.min("component").alias("component")
+    )
 
 
 def weighted_pagerank(

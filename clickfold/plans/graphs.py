@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickfold.operators.graph import bipartite_components, weighted_pagerank
+from clickfold.operators.graph import connected_components, weighted_pagerank
 from clickfold.operators.pivot import pivot_params
 from clickfold.plans.fact import build_session_attribution
 from clickfold.plans.sessions import build_page_transitions
@@ -20,11 +20,15 @@ def build_identity_components(events: DataFrame) -> DataFrame:
         .select(F.col("user_pseudo_id").alias("visitor"), F.col("user_id_param").alias("login"))
         .distinct()
     )
-    visitors, logins = bipartite_components(edges, "visitor", "login")
-    nodes = visitors.select(
-        F.lit("visitor").alias("node_type"), F.col("visitor").alias("node_id"), "component"
-    ).unionByName(
-        logins.select(F.lit("login").alias("node_type"), F.col("login").alias("node_id"), "component")
+    # Visitors sort before logins, so that a component is named by its least visitor.
+    keyed = edges.select(
+        F.concat(F.lit("a"), "visitor").alias("visitor"), F.concat(F.lit("b"), "login").alias("login")
+    )
+    found = connected_components(keyed, "visitor", "login")
+    nodes = found.select(
+        F.when(F.col("node").startswith("a"), "visitor").otherwise("login").alias("node_type"),
+        F.substring("node", 2, 1 << 30).alias("node_id"),
+        F.substring("component", 2, 1 << 30).alias("component"),
     )
     sizes = nodes.groupBy("component").agg(
         F.count_if(F.col("node_type") == "visitor").alias("visitors"),

@@ -11,29 +11,19 @@ deleted when it closes. Only folders made in that scope are ever deleted.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _scopes = threading.local()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    When none is set and Spark runs in local mode (one machine, so every
-    executor sees the same disk), a fresh temporary folder is set as the
-    checkpoint folder. On a cluster an unset folder is an error.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root and sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="clickfold-checkpoints-"))
-        root = sc.getCheckpointDir()
+    """The session's checkpoint folder; without one, jobs that store intermediates fail."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder all executors share"
@@ -50,6 +40,13 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a scratch folder and read it back: one computation, no lineage."""
+    path = scratch_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
