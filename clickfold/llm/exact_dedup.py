@@ -57,13 +57,18 @@ def exact_copies(
     """
     rows = docs.select(F.col(id_col).alias("id"), normalised(F.col(text_col)).alias("body"))
     key = F.xxhash64(F.length("body"), F.xxhash64(F.substring("body", 1, PREFIX_CHARS)))
-    digest = F.sha2("body", 256)
-    if not digest_all:
-        shared = rows.groupBy(key.alias("key")).count().where(F.col("count") > 1)
-        digest = F.when(_contested(shared, key), digest)
-    hashed = stored(rows.select("id", digest.alias("text_sha256")), "digests")
+    shared = rows.groupBy(key.alias("key")).count().where(F.col("count") > 1)
+    contested, digest = _contested(shared, key), F.sha2("body", 256)
+    hashed = stored(
+        rows.select(
+            "id",
+            contested.alias("contested"),
+            (digest if digest_all else F.when(contested, digest)).alias("text_sha256"),
+        ),
+        "digests",
+    )
     groups = stored(
-        hashed.where(F.col("text_sha256").isNotNull())
+        hashed.where("contested")
         .groupBy("text_sha256")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1),
