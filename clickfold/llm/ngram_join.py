@@ -8,8 +8,9 @@ part of it that can reach the wanted similarity is computed:
   more share a column among the first n - ceil(t n) + 1 of each (n: the
   document's n-grams), so only those entries are multiplied.
 - Within a column (a block of the product) each document first meets only the
-  column's first document. Documents linked that way need not meet each other;
-  further products are formed only between documents that are still apart.
+  column's first document; those still apart then meet one more, another in each
+  column. Documents linked that way need not meet each other; the whole product
+  is formed only between documents that are still apart.
 - Overlap counts that cannot reach the bound given by both sizes are dropped,
   and what remains is verified on the whole sets.
 
@@ -45,7 +46,7 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 
 def ngram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
-    """For each of SLOTS hash values, the order of magnitude of its document count."""
+    """For each of SLOTS hash values, how many n-grams of all documents have it."""
 
     def count(batches):
         total = np.zeros(SLOTS, np.int64)
@@ -60,14 +61,14 @@ def ngram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
             )
 
     found = texts.mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    level = np.zeros(SLOTS, np.uint8)
-    level[found["slot"].to_numpy()] = np.log2(found["n"].to_numpy()).astype(np.uint8)
-    return level
+    counts = np.zeros(SLOTS, np.int64)
+    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
 
-def _profiles(docs: DataFrame, width: int, percent: int, level: np.ndarray) -> DataFrame:
+def _profiles(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
     """Per document: number of n-grams, a hash of its set, and the n-grams that must be compared."""
-    levels = docs.sparkSession.sparkContext.broadcast(level)
+    frequency = docs.sparkSession.sparkContext.broadcast(counts)
 
     def profile(batches):
         for batch in batches:
@@ -76,7 +77,7 @@ def _profiles(docs: DataFrame, width: int, percent: int, level: np.ndarray) -> D
                 n.append(len(grams))
                 marks.append(mix(grams, 1).sum(dtype=np.uint64))
                 take = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-                rank = np.lexsort((grams, levels.value[_slot(grams)]))[:take]
+                rank = np.lexsort((grams, frequency.value[_slot(grams)]))[:take]
                 firsts.append(grams[rank].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -116,18 +117,21 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return placed.mapInArrow(expand, f"id {kind}, grams array<long>").join(wanted, "id", "left_semi")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) whose whole sets are similar enough."""
+    pairs = stored(pairs, "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stored(_whole_sets(docs, wanted, width), "grams")
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("a_grams"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("b_grams"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return (
+    links = (
         pairs.join(left, "a")
         .join(right, "b")
         .select("a", "b", shared.alias("shared"), (F.size("a_grams") + F.size("b_grams")).alias("sizes"))
         .where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared")))
-        .select("a", "b")
     )
+    return stored(links.select("a", "b"), "links")
 
 
 def _products(entries: DataFrame, percent: int) -> DataFrame:
@@ -160,8 +164,8 @@ def ngram_jaccard_classes(
     its text. An empty table gives an empty result; other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    level = ngram_frequencies(docs.select("text"), width)
-    profiles = stored(_profiles(docs, width, percent, level), "profiles")
+    counts = ngram_frequencies(docs.select("text"), width)
+    profiles = stored(_profiles(docs, width, percent, counts), "profiles")
     same = stored(
         profiles.where("n > 0").groupBy("mark", "n").agg(F.min("id").alias("set_id")), "sets"
     )
@@ -175,35 +179,61 @@ def ngram_jaccard_classes(
         entries.groupBy("gram")
         .agg(F.min(F.struct("n", "id")).alias("head"), F.count("*").alias("size"))
         .where("size > 1")
-        .select("gram", F.col("head.id").alias("b"), F.col("head.n").alias("b_n"))
-    )
-    columns = stored(
-        entries.join(heads, "gram").select("gram", F.col("id").alias("a"), F.col("n").alias("a_n"), "b", "b_n"),
-        "columns",
+        .select("gram", "head")
     )
-    sets = stored(_whole_sets(docs, columns.select(F.col("a").alias("id")).distinct(), width), "grams")
-    stars = stored(_verified(_products(columns.where("a != b"), percent), sets, percent), "links")
-
-    # Documents that are still apart although they share a column meet directly.
-    found = stored(connected_components(stars, "a", "b"), "components")
-    placed = (
-        columns.join(found.withColumnRenamed("node", "a"), "a", "left")
-        .withColumn("part", F.coalesce("component", "a"))
-        .drop("component")
+    columns = stored(entries.join(heads, "gram"), "columns")
+
+    def met(rows: DataFrame) -> DataFrame:
+        pairs = rows.select(
+            F.col("id").alias("a"), F.col("n").alias("a_n"), F.col("head.id").alias("b"), F.col("head.n").alias("b_n")
+        )
+        return _verified(docs, _products(pairs, percent), width, percent)
+
+    def placed(links: DataFrame) -> DataFrame:
+        """The columns with each document's part: the least document it is linked to so far."""
+        parts = stored(connected_components(links, "a", "b"), "parts").withColumnRenamed("node", "id")
+        return columns.join(parts, "id", "left").select(
+            "gram", "id", "n", F.coalesce("component", "id").alias("part")
+        )
+
+    links = met(columns.where("id != head.id"))
+    parts = stored(placed(links), "columns")
+    heads = parts.groupBy("gram").agg(
+        F.min_by(F.struct("n", "id", "part"), F.xxhash64("gram", "id")).alias("head"),
+        F.min("part").alias("least"),
+        F.max("part").alias("greatest"),
     )
-    head_parts = placed.where("a = b").select("gram", F.col("part").alias("head_part"))
-    placed = stored(placed.join(head_parts, "gram"), "columns")
-    apart = placed.where("part != head_part").select("gram", "a", "a_n", "part")
-    others = placed.where("a != b").select(
-        "gram", F.col("a").alias("b"), F.col("a_n").alias("b_n"), F.col("part").alias("b_part"), "head_part"
+    mixed = parts.join(heads.where("least != greatest"), "gram")
+    links = links.unionByName(met(mixed.where("part != head.part")))
+
+    # The whole product of what is still apart. A column's most common part is
+    # the one its head most likely has, so its members only meet the others.
+    parts = stored(placed(links), "columns")
+    heads = parts.groupBy("gram").agg(
+        F.min_by("part", F.xxhash64("gram", "id")).alias("main"),
+        F.min("part").alias("least"),
+        F.max("part").alias("greatest"),
     )
-    crossed = apart.join(others, "gram").where(
-        (F.col("part") != F.col("b_part"))
-        & ((F.col("b_part") == F.col("head_part")) | (F.col("a") < F.col("b")))
-        & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
+    mixed = stored(parts.join(heads.where("least != greatest"), "gram"), "columns")
+    others = mixed.select("gram", *(F.col(c).alias(f"b_{c}") for c in ("id", "n", "part")))
+    crossed = (
+        mixed.where("part != main")
+        .join(others, "gram")
+        .where(
+            (F.col("part") != F.col("b_part"))
+            & ((F.col("b_part") == F.col("main")) | (F.col("id") < F.col("b_id")))
+            & (100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n"))
+        )
+        .select(
+            F.least(F.struct("id", "n"), F.struct(F.col("b_id").alias("id"), F.col("b_n").alias("n"))).alias("x"),
+            F.greatest(F.struct("id", "n"), F.struct(F.col("b_id").alias("id"), F.col("b_n").alias("n"))).alias("y"),
+        )
+        .select(
+            F.col("x.id").alias("a"), F.col("x.n").alias("a_n"), F.col("y.id").alias("b"), F.col("y.n").alias("b_n")
+        )
     )
-    rest = _verified(_products(crossed.select("a", "a_n", "b", "b_n"), percent), sets, percent)
-    classes = connected_components(stars.unionByName(rest), "a", "b")
+    links = links.unionByName(_verified(docs, _products(crossed, percent), width, percent))
+    classes = connected_components(links, "a", "b")
 
     classes = same.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
     return profiles.join(stored(classes, "classes"), ["mark", "n"], "left").select(

@@ -21,6 +21,9 @@ _random = np.random.default_rng(20260301)
 _BYTE = _random.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BYTE[65:91] = _BYTE[97:123]
 _BYTE[list(SPACES)] = 0
+# Letters and digits only: every other ASCII character ends a word.
+_LETTERS = _BYTE.copy()
+_LETTERS[[i for i in range(128) if not chr(i).isalnum()]] = 0
 _PLACE = _random.integers(1, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -58,9 +61,9 @@ def byte_blocks(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int,
         i = j
 
 
-def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray, offsets: np.ndarray, values: np.ndarray = _BYTE) -> np.ndarray:
     """Byte positions at which words begin; a word ends with its text."""
-    solid = _BYTE[data] != 0
+    solid = values[data] != 0
     start = solid.copy()
     start[1:] &= ~solid[:-1]
     firsts = offsets[:-1][offsets[:-1] < offsets[1:]]
@@ -68,9 +71,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, letters_only: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and for each text the index of its first word (and the end)."""
-    at = word_starts(data, offsets)
+    values = _LETTERS if letters_only else _BYTE
+    at = word_starts(data, offsets, values)
     out = np.empty(len(at), np.uint64)
     lo = 0
     while lo < len(at):
@@ -78,15 +84,20 @@ def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
         part = data[at[lo] : at[hi] if hi < len(at) else len(data)]
         power, inverse = _power_tables(len(part))
         inside = at[lo:hi] - at[lo]
-        out[lo:hi] = np.add.reduceat(_BYTE[part] * power[: len(part)], inside) * inverse[inside]
+        out[lo:hi] = np.add.reduceat(values[part] * power[: len(part)], inside) * inverse[inside]
         lo = hi
     return mix(out), np.searchsorted(at, offsets)
 
 
-def word_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first text, word hashes, bounds): text first+i has the words bounds[i] to bounds[i+1]."""
+def word_blocks(
+    texts: pa.Array, letters_only: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first text, word hashes, bounds): text first+i has the words bounds[i] to bounds[i+1].
+
+    With ``letters_only``, punctuation separates words too.
+    """
     for first, data, offsets in byte_blocks(texts):
-        yield first, *hash_words(data, offsets)
+        yield first, *hash_words(data, offsets, letters_only)
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
