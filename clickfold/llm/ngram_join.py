@@ -33,12 +33,13 @@ from clickfold.sources.tables import read_table
 SLOTS = 1 << 20
 
 
-def _sets(texts: pa.Array, width: int):
-    """(text index, sorted distinct n-gram hashes) for every text."""
+def _grams(texts: pa.Array, width: int, distinct: bool = True):
+    """(text index, n-gram hashes) for every text, sorted and distinct or in order."""
     for first, words, bounds in word_blocks(texts):
         grams, ends = shingles(words, bounds, width)
         for i in range(len(ends) - 1):
-            yield first + i, np.unique(grams[ends[i] : ends[i + 1]])
+            own = grams[ends[i] : ends[i + 1]]
+            yield first + i, np.unique(own) if distinct else own
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -73,7 +74,7 @@ def _profiles(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
     def profile(batches):
         for batch in batches:
             n, marks, firsts = [], [], []
-            for _, grams in _sets(batch.column(1), width):
+            for _, grams in _grams(batch.column(1), width):
                 n.append(len(grams))
                 marks.append(mix(grams, 1).sum(dtype=np.uint64))
                 take = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
@@ -93,8 +94,11 @@ def _profiles(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
     return docs.mapInArrow(profile, f"id {kind}, n long, mark long, firsts array<long>")
 
 
-def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """(id, grams) of the wanted ids. A bit table of fixed size spares most other texts the work."""
+def gram_arrays(docs: DataFrame, wanted: DataFrame, width: int, distinct: bool = True) -> DataFrame:
+    """(id, grams) of the wanted ids: their distinct n-grams sorted, or all in order.
+
+    A bit table of fixed size spares most other texts the work.
+    """
     size = 1 << 20
     slots = wanted.select(F.pmod(F.xxhash64("id"), F.lit(size)).cast("int").alias("slot")).distinct()
     table = np.zeros(size, bool)
@@ -107,7 +111,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             batch = batch.filter(pa.array((bits.value[slot >> 3] >> (7 - (slot & 7))) & 1 == 1))
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
-                grams = [g.view(np.int64) for _, g in _sets(part.column(1), width)]
+                grams = [g.view(np.int64) for _, g in _grams(part.column(1), width, distinct)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(grams, pa.list_(pa.int64()))], ["id", "grams"]
                 )
@@ -121,7 +125,7 @@ def _verified(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> Da
     """Pairs (a, b) whose whole sets are similar enough."""
     pairs = stored(pairs, "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(_whole_sets(docs, wanted, width), "grams")
+    sets = stored(gram_arrays(docs, wanted, width), "grams")
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("a_grams"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("b_grams"))
     shared = F.size(F.array_intersect("a_grams", "b_grams"))
