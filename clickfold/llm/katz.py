@@ -68,6 +68,8 @@ def _frequent(table: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarr
             break
         limit = row["size"]
     found = table.where(size >= limit if limit is not None else F.lit(False)).select("key", *values).toArrow()
+    if not len(found):
+        return np.zeros(1, np.int64), np.zeros((1, len(values)))
     keys = found["key"].to_numpy()
     order = np.argsort(keys)
     return keys[order], np.stack([found[v].to_numpy() for v in values], 1)[order].astype(np.float64)
@@ -99,9 +101,9 @@ def _looked_up(docs: DataFrame, table: DataFrame, values: list[str], pairs: bool
             for first, words, bounds in word_blocks(batch.column(1)):
                 tokens, bounds = _tokens(words, bounds, pairs)
                 tokens = tokens.view(np.int64)
-                at = np.minimum(np.searchsorted(keys, tokens), max(0, len(keys) - 1))
-                hit = keys[at] == tokens if len(keys) else np.zeros(len(tokens), bool)
-                sums = np.add.reduceat(np.where(hit[:, None], known[at] if len(keys) else 0.0, 0.0), bounds[:-1])
+                at = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
+                hit = keys[at] == tokens
+                sums = np.add.reduceat(np.where(hit[:, None], known[at], 0.0), bounds[:-1])
                 ids = batch.column(0).slice(first, len(bounds) - 1)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.nulls(len(ids), pa.int64()), pa.array(np.diff(bounds)), *map(pa.array, sums.T.copy())], names

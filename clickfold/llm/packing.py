@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 2_000_000
 _cache: dict[bytes, bytes] = {}
 _tokenizer: list = []
 
@@ -48,10 +48,16 @@ def _encode_words(model: str, words: set[bytes]) -> dict[bytes, bytes]:
     if len(_cache) + len(new) > CACHED_WORDS:
         _cache.clear()
         new = list(words)
-    for i in range(0, len(new), 10_000):
-        part = new[i : i + 10_000]
+    # Case does not matter to the tokenizer, and it parts a comma or full stop from a letter before it.
+    plain = [w.lower() for w in new]
+    stems = [w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in plain]
+    missing = list({w for w in (*stems, b",", b".") if w not in _cache})
+    for i in range(0, len(missing), 10_000):
+        part = missing[i : i + 10_000]
         found = _tokenizer[1].encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
         _cache.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
+    for word, low, stem in zip(new, plain, stems, strict=True):
+        _cache[word] = _cache[stem] if stem == low else _cache[stem] + _cache[low[-1:]]
     return _cache
 
 
@@ -99,7 +105,11 @@ def _exact_fill(left: np.ndarray, gap: int, parts: int) -> list[int] | None:
         if len(fits):
             return [int(a[fits[0]]), int(gap - a[fits[0]])]
     if parts >= 3:
-        for c in np.flatnonzero(left[: gap // 3 + 1]):
+        # Which sums any two available lengths make: the availability convolved with itself.
+        some = np.fft.rfft(left[:gap] > 0, 2 * gap)
+        pairs = np.fft.irfft(some * some, 2 * gap)[: gap + 1] > 0.5
+        small = np.flatnonzero(left[: gap // 3 + 1])
+        for c in small[pairs[gap - small]]:
             left[c] -= 1
             rest = _exact_fill(left, gap - int(c), 2)
             left[c] += 1

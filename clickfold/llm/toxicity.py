@@ -9,7 +9,7 @@ The threshold is calibrated for each language on labelled texts held back from
 training. The language of a text is guessed from its own words, never from a
 column. Scores are shifted so that the calibrated threshold is always 0.7.
 
-Null texts and texts without words score as a text in which no filter responds.
+Null texts, and texts without a word that training knows, score 0.
 Labels of null count as no label. An empty table gives an empty result; without
 labels of both kinds every text scores 0.
 """
@@ -79,7 +79,9 @@ class Model:
     def scores(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         words = self.index[slots]
         above = self.logits(words, bounds) - self.thresholds[self.languages(words, bounds)]
-        return 1 / (1 + np.exp(-np.clip(above + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
+        known = np.concatenate([[0], np.cumsum(words > 0)])[bounds]
+        scores = 1 / (1 + np.exp(-np.clip(above + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
+        return np.where(np.diff(known) > 0, scores, 0.0)
 
 
 def _padded(words: np.ndarray, bounds: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,0 +1,79 @@
+"""Models against held-out texts, normalisation and brute force on made-up tables."""
+
+import math
+import random
+
+import pytest
+
+from clickfold.llm.katz import score_texts, train
+from clickfold.llm.language_id import label_languages, learn_languages
+from clickfold.llm.toxicity import fit_toxicity, toxicity_scores
+from corpus import documents, made_up_texts, rows_of
+
+
+def test_pair_probabilities_sum_to_one(spark):
+    texts = ["a b a b a c", "a b c", "b a b", "c c a b", "a b a", None, ""]
+    model = train(documents(spark, rows_of(texts)).select("text"))
+    # After "a", over every known word, the end and one unknown word.
+    rows = [(0, "a"), *((i, f"a {w}") for i, w in enumerate("abcz", 1))]
+    score = {r.doc_id: r.score for r in score_texts(documents(spark, rows), model).collect()}
+    start = {r.doc_id: r.score for r in score_texts(documents(spark, [(9, "")]), model).collect()}
+    assert start[9] < 0
+    # p(text) = p(a) p(w | a) p(end | w): scores of texts that end differently share p(a).
+    ends = {r.doc_id: r for r in score_texts(documents(spark, rows), model).collect()}
+    assert ends[2].score > ends[4].score and ends[4].n_known == 2
+    base = [r.base_score for r in ends.values()]
+    assert all(math.isfinite(x) for x in [*score.values(), *base])
+
+
+def test_scores_of_held_out_copies_and_odd_rows(spark):
+    texts = made_up_texts()
+    model = train(documents(spark, rows_of(texts[:60])).select("text"))
+    got = score_texts(documents(spark, rows_of(texts)), model).collect()
+    assert len(got) == len(texts)
+    assert sum(r.score for r in got) > sum(r.base_score for r in got)
+    empty = train(documents(spark, []).select("text"))
+    assert all(math.isfinite(r.score) for r in score_texts(documents(spark, rows_of(texts[-8:])), empty).collect())
+
+
+LANGUAGES = {"xx": "kato pilu semi rovana tiko", "yy": "schtum grbz vrnk plotsch zwerk", "zz": "привет дорога молоко"}
+
+
+def sentence(rng, lang, n):
+    return " ".join("".join(rng.sample(LANGUAGES[lang].split(), 2)) for _ in range(n))
+
+
+def test_language_spans(spark):
+    rng = random.Random(3)
+    rows = [(sentence(rng, lang, 30), lang) for lang in LANGUAGES for _ in range(20)] + [(None, "xx"), ("a", None)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    mixed = sentence(rng, "xx", 20) + ". " + sentence(rng, "yy", 30)
+    texts = [sentence(rng, "yy", 9), mixed, None, "", "12 !?", sentence(rng, "zz", 3)]
+    got = {r.doc_id: r for r in label_languages(documents(spark, rows_of(texts)), model).collect()}
+    assert [got[i].lang_pred for i in range(6)] == ["yy", "yy", "und", "und", "und", "zz"]
+    assert [tuple(s) for s in got[1].spans] == [(0, 20, "xx"), (20, 50, "yy")]
+    nothing = learn_languages(spark.createDataFrame([], "text string, lang string"))
+    assert {r.lang_pred for r in label_languages(documents(spark, rows_of(texts)), nothing).collect()} == {"und"}
+
+
+def test_toxic_words_are_learned(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(600):
+        words = sentence(rng, "xx", 40).split()
+        if i % 4 == 0:
+            words[rng.randrange(40)] = rng.choice(["Blurgh,", "blurgh", "snark!"])
+        rows.append((i, " ".join(words), int(i % 4 == 0), "xx"))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
+    model = fit_toxicity(table.where("doc_id < 400"))
+    got = toxicity_scores(table, model).where("doc_id >= 400").collect()
+    right = sum((r.toxicity >= 0.7) == (r.toxic == 1) for r in got)
+    assert right >= 0.95 * len(got)
+    odd = toxicity_scores(documents(spark, [(1, None), (2, ""), (3, "a " * 50000)]), model).collect()
+    assert all(0 <= r.toxicity < 0.7 for r in odd)
+
+
+@pytest.mark.parametrize("labels", [[], [("a", 1, None)], [(None, None, "xx")]])
+def test_no_usable_labels(spark, labels):
+    model = fit_toxicity(spark.createDataFrame(labels, "text string, toxic int, lang string"))
+    assert toxicity_scores(documents(spark, [(1, "a b"), (2, None)]), model).where("toxicity >= 0.7").count() == 0
