@@ -111,7 +111,7 @@ def trigram_postings(docs: DataFrame, trigrams: set[str]) -> DataFrame:
 def _matches(rule: Rule, number: int) -> Column:
     """Sorted spans (start, rule number, kind, end) of a rule in the column text."""
     groups = parser.parse(rule.pattern).state.groups - 1
-    pattern = f"(?s)(.*?)({rule.pattern})"
+    pattern = f"(?s)\\G(.*?)({rule.pattern})"
     parts = F.arrays_zip(
         F.regexp_extract_all("text", F.lit(pattern), F.lit(1)).alias("before"),
         F.regexp_extract_all("text", F.lit(pattern), F.lit(2)).alias("whole"),
