@@ -66,7 +66,6 @@ def weighted_pagerank(
     weight: str = "weight",
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank over weighted directed edges, summing to 1.
 
@@ -95,7 +94,7 @@ def weighted_pagerank(
     )
     rank = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     dangling_mass = rank.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).collect()[0][0] or 0.0
-    for _ in range(max_iterations):
+    while True:
         contrib = (
             share.join(rank.select(F.col("node").alias(src), "rank"), src)
             .groupBy(F.col(dst).alias("node"))

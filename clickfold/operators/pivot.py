@@ -67,36 +67,14 @@ def grain_columns() -> list[Column]:
     )
 
 
-def spread_by_grain(raw: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """Grain columns and parameters, hash-distributed by grain when the scan is narrow.
-
-    When the input yields fewer splits than the cluster has cores (a few large
-    files or row groups), the per-row parameter work would run in those few
-    tasks. Distributing rows by the grain first spreads it, and the grouping
-    that follows then needs no second shuffle; only entries whose key is in
-    ``keys`` travel. With enough splits, rows stay where they were read and
-    are reduced before any shuffle.
-    """
-    params = F.col("event_params")
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= cores:
-        return raw.select(*grain_columns(), params)
-    if keys is not None:
-        wanted = sorted(set(keys))
-        params = F.filter(params, lambda p: p["key"].isin(wanted))
-    partitions = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    narrow = raw.select(*grain_columns(), params.alias("event_params"))
-    return narrow.repartition(max(partitions, cores), *GRAIN_COLUMNS)
-
-
 def pivot_params(raw: DataFrame, params: Sequence[ParamSpec] = FACT_PARAMS) -> DataFrame:
     """One row per distinct grain, with one column per parameter spec.
 
     Null grain values group together. Events without any of the keys still give
     a row with null parameter columns.
     """
-    per_row = spread_by_grain(raw, [spec.key for spec in params]).select(
-        *GRAIN_COLUMNS,
+    per_row = raw.select(
+        *grain_columns(),
         *[param_value(F.col("event_params"), spec).alias(spec.column) for spec in params],
     )
     return per_row.groupBy(*GRAIN_COLUMNS).agg(

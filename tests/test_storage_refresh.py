@@ -175,6 +175,19 @@ def test_incremental_refresh_equals_full(spark, sample_dir, out_dir):
     assert tables(spark, b) == tables(spark, a)
 
 
+def test_incremental_reload_forgets_removed_visitors(spark, sample_dir, out_dir):
+    days = shard_days(spark, sample_dir)[:2]
+    raw = read_web_events(spark, sample_dir).where(F.col("shard_date") == days[1])
+    raw.where(F.crc32("user_pseudo_id") % 3 == 0).write.parquet(f"{out_dir}/corrected/web_events.parquet")
+    a, b = f"{out_dir}/full", f"{out_dir}/incremental"
+    for d in days:
+        refresh.refresh(spark, sample_dir, b, d)
+    refresh.refresh(spark, f"{out_dir}/corrected", b, days[1], incremental=True)
+    refresh.refresh(spark, sample_dir, a, days[0])
+    refresh.refresh(spark, f"{out_dir}/corrected", a, days[1])
+    assert tables(spark, b) == tables(spark, a)
+
+
 def test_day_shard_scan_matches_refresh_skips(spark, sample_dir):
     out = {r.run_date: r for r in refresh.day_shard_scan(spark, sample_dir).collect()}
     shards = set(shard_days(spark, sample_dir))
