@@ -11,6 +11,9 @@ part of it that can reach the wanted similarity is computed:
   column's first document; those still apart then meet one more, another in each
   column. Documents linked that way need not meet each other; the whole product
   is formed only between documents that are still apart.
+- In the whole product, pairs are left out whose bit maps differ too much. Every
+  n-gram flips one bit of its document's map, so n-grams that two documents do not
+  share are at least as many as the bits in which their maps differ.
 - Overlap counts that cannot reach the bound given by both sizes are dropped,
   and what remains is verified on the whole sets.
 
@@ -31,6 +34,8 @@ from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
 SLOTS = 1 << 20
+# Bit maps have 64 bits in each of so many numbers.
+MAP_LONGS = 4
 
 
 def _grams(texts: pa.Array, width: int, distinct: bool = True):
@@ -68,15 +73,18 @@ def ngram_frequencies(texts: DataFrame, width: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: number of n-grams, a hash of its set, and the n-grams that must be compared."""
+    """Per document: number of n-grams, a hash and a bit map of its set, and the n-grams that must be compared."""
     frequency = docs.sparkSession.sparkContext.broadcast(counts)
 
     def profile(batches):
         for batch in batches:
-            n, marks, firsts = [], [], []
+            n, marks, maps, firsts = [], [], [], []
             for _, grams in _grams(batch.column(1), width):
                 n.append(len(grams))
-                marks.append(mix(grams, 1).sum(dtype=np.uint64))
+                mixed = mix(grams, 1)
+                marks.append(mixed.sum(dtype=np.uint64))
+                flips = np.bincount((mixed % np.uint64(64 * MAP_LONGS)).astype(np.int64), minlength=64 * MAP_LONGS)
+                maps.append(np.packbits(flips & 1 == 1).view(np.int64))
                 take = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
                 rank = np.lexsort((grams, frequency.value[_slot(grams)]))[:take]
                 firsts.append(grams[rank].view(np.int64))
@@ -85,13 +93,14 @@ def _profiles(docs: DataFrame, width: int, percent: int, counts: np.ndarray) ->
                     batch.column(0),
                     pa.array(n, pa.int64()),
                     pa.array(np.array(marks, np.uint64).view(np.int64)),
+                    pa.array(maps, pa.list_(pa.int64())),
                     pa.array(firsts, pa.list_(pa.int64())),
                 ],
-                ["id", "n", "mark", "firsts"],
+                ["id", "n", "mark", "map", "firsts"],
             )
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(profile, f"id {kind}, n long, mark long, firsts array<long>")
+    return docs.mapInArrow(profile, f"id {kind}, n long, mark long, map array<long>, firsts array<long>")
 
 
 def gram_arrays(docs: DataFrame, wanted: DataFrame, width: int, distinct: bool = True) -> DataFrame:
@@ -218,8 +227,11 @@ def ngram_jaccard_classes(
         F.min("part").alias("least"),
         F.max("part").alias("greatest"),
     )
-    mixed = stored(parts.join(heads.where("least != greatest"), "gram"), "columns")
-    others = mixed.select("gram", *(F.col(c).alias(f"b_{c}") for c in ("id", "n", "part")))
+    maps = profiles.dropDuplicates(["id"]).select("id", "map")
+    mixed = stored(parts.join(heads.where("least != greatest"), "gram").join(maps, "id"), "columns")
+    others = mixed.select("gram", *(F.col(c).alias(f"b_{c}") for c in ("id", "n", "part", "map")))
+    differing = sum(F.bit_count(F.col("map")[i].bitwiseXOR(F.col("b_map")[i])) for i in range(MAP_LONGS))
+    sizes = F.col("n") + F.col("b_n")
     crossed = (
         mixed.where("part != main")
         .join(others, "gram")
@@ -227,6 +239,7 @@ def ngram_jaccard_classes(
             (F.col("part") != F.col("b_part"))
             & ((F.col("b_part") == F.col("main")) | (F.col("id") < F.col("b_id")))
             & (100 * F.least("n", "b_n") >= percent * F.greatest("n", "b_n"))
+            & ((100 + percent) * (sizes - differing) >= 2 * percent * sizes)
         )
         .select(
             F.least(F.struct("id", "n"), F.struct(F.col("b_id").alias("id"), F.col("b_n").alias("n"))).alias("x"),
