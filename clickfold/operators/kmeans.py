@@ -55,7 +55,8 @@ def kmeans_local_optimum(
 ) -> DataFrame:
     """Add ``segment`` (0..k-1) and ``distance`` to its segment's mean.
 
-    Empty segments are reseeded with the row farthest from its own centre.
+    Empty segments are reseeded with the row farthest from its own centre. Fails
+    when rows still change segment after ``max_passes``.
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="_v").transform(df)
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(assembled)
@@ -83,6 +84,8 @@ def kmeans_local_optimum(
         current = nxt.drop("_prev")
         if moved == 0 and all(s > 0 for s in sizes):
             break
+    else:
+        raise RuntimeError(f"segments still change after {max_passes} passes; raise max_passes")
     means, _ = _means(current, features, k)
     return current.withColumn("distance", F.sqrt(_own_distance(features, means)))
 

@@ -2,18 +2,21 @@
 
 Distinct visitors use HyperLogLog sketches (``hll_sketch_agg``), which merge
 across groups and days, so weekly and monthly actives come from unions of
-daily sketches instead of rescanning events. Quantiles use KLL sketches; the
-most viewed pages come from per-task Misra-Gries summaries.
+daily sketches instead of rescanning events. The most viewed pages come from a
+frequent-items sketch (``approx_top_k``). Session durations have few distinct
+values, so their quantiles are selected exactly from value counts.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfold.functions import dates
 from clickfold.operators.enrich import enrich_page_views
-from clickfold.operators.heavy_hitters import misra_gries
+from clickfold.operators.selection import kth_smallest
 from clickfold.plans.dimensions import calendar
 from clickfold.plans.fact import event_fact, stored_fact
 from clickfold.plans.sessions import session_summary as session_summary_job
@@ -23,13 +26,10 @@ from clickfold.plans.summaries import (
     EVENT_SUMMARY_KEYS,
     named,
 )
+from clickfold.sources.storage import materialize
 
 # log2 of the number of HLL buckets: relative standard error about 1.04/sqrt(2^k).
 HLL_LG_K = 14
-# KLL accuracy parameter: normalised rank error well under 1% at this size.
-KLL_K = 2000
-# Misra-Gries counters per task for the top-pages report.
-TOP_PAGE_COUNTERS = 4000
 
 
 def approx_visitors(col: str = "user_pseudo_id", lg_k: int = HLL_LG_K) -> F.Column:
@@ -92,72 +92,48 @@ def build_approx_rolling_active_visitors(fact: DataFrame, lg_k: int = HLL_LG_K)
 
 
 QUANTILES = (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))
-# Days with at most this many sessions get exact nearest-rank values.
-EXACT_QUANTILE_LIMIT = 10_000
 
 
-def build_approx_session_duration_quantiles(
-    sessions: DataFrame, k: int = KLL_K, exact_limit: int = EXACT_QUANTILE_LIMIT
-) -> DataFrame:
+def build_approx_session_duration_quantiles(sessions: DataFrame) -> DataFrame:
     """Per reporting day of session start: sessions and p50, p90, p99 of duration.
 
-    Large days use a KLL sketch. The sketch answers with the value at rank
-    ceil(q n), within 1/n of q, which is only loose on small days; days with at
-    most ``exact_limit`` sessions take the value at the rank nearest q n
-    instead, from a window whose partitions hold at most that many rows.
+    Each quantile is the value at the rank nearest to its share of the sessions.
     """
-    with_day = sessions.select(
-        dates.timestamp_reporting_date("start_ts").alias("day"), "duration_seconds"
-    )
-    per_day = with_day.groupBy("day").agg(
-        F.count(F.lit(1)).alias("sessions"),
-        F.kll_sketch_agg_double("duration_seconds", k).alias("_kll"),
-    )
-    # One row per day, so the broadcast is bounded by the number of days.
-    small = F.broadcast(per_day.where(F.col("sessions") <= exact_limit).select("day", "sessions"))
-    ranked = with_day.join(small, "day").withColumn(
-        "_r", F.row_number().over(Window.partitionBy("day").orderBy("duration_seconds"))
+    durations = materialize(
+        sessions.select(dates.timestamp_reporting_date("start_ts").alias("day"), "duration_seconds"),
+        "durations",
     )
+    per_day = durations.groupBy("day").agg(F.count(F.lit(1)).alias("sessions"))
 
-    def target(q: float) -> F.Column:
-        return F.greatest(F.round(F.lit(q) * F.col("sessions")), F.lit(1.0))
+    def rank(q: float) -> F.Column:
+        return F.greatest(F.round(F.lit(q) * F.col("sessions")), F.lit(1)).cast("long")
 
-    exact = ranked.groupBy("day").agg(
-        *[F.max(F.when(F.col("_r") == target(q), F.col("duration_seconds"))).alias(f"_x_{name}") for name, q in QUANTILES]
-    )
-    return per_day.join(exact, "day", "left").select(
-        "day",
-        "sessions",
-        *[
-            F.coalesce(F.col(f"_x_{name}"), F.kll_sketch_get_quantile_double("_kll", F.lit(q))).alias(name)
-            for name, q in QUANTILES
-        ],
+    ranks = per_day.select("day", F.explode(F.array_distinct(F.array(*[rank(q) for _, q in QUANTILES]))).alias("k"))
+    found = kth_smallest(durations, "day", "duration_seconds", ranks)
+    return (
+        per_day.join(found, "day", "left")
+        .groupBy("day", "sessions")
+        .agg(*[F.max(F.when(F.col("k") == rank(q), F.col("duration_seconds"))).alias(name) for name, q in QUANTILES])
     )
 
 
-def build_approx_top_pages(
-    fact: DataFrame, min_share: float = 0.005, counters: int = TOP_PAGE_COUNTERS
-) -> DataFrame:
+def build_approx_top_pages(fact: DataFrame, min_share: float = 0.005) -> DataFrame:
     """Clean URLs whose estimated share of page views clears the threshold.
 
-    Estimates are lower bounds off by at most T/(counters+1), so reporting
-    estimates at or above ``(min_share - 1/(counters+1)) T`` keeps every page
-    whose true count reaches ``min_share T``.
+    The sketch tracks so many URLs that counts are off by less than a tenth of
+    the threshold. Estimates from nine tenths of it on are reported, so every page
+    that reaches ``min_share`` is there and none below four fifths of it.
     """
+    most, tracked = math.ceil(1.25 / min_share), math.ceil(50 / min_share)
     views = fact.where(named("page_view") & F.col("page_url_clean").isNotNull())
-    total = views.count()
-    if total == 0:
-        return views.select(
-            F.col("page_url_clean"),
-            F.lit(0).cast("long").alias("pageviews_est"),
-            F.lit(0.0).alias("share_est"),
-        ).limit(0)
-    summary = misra_gries(views, "page_url_clean", counters)
-    cut = (min_share - 1.0 / (counters + 1)) * total
-    return summary.where(F.col("count") >= F.lit(cut)).select(
-        F.col("value").alias("page_url_clean"),
-        F.col("count").alias("pageviews_est"),
-        (F.col("count") / F.lit(float(total))).alias("share_est"),
+    top = views.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.expr(f"approx_top_k(page_url_clean, {most}, {tracked})").alias("top"),
+    ).select("total", F.explode("top").alias("page"))
+    return top.where(F.col("page.count") >= 0.9 * min_share * F.col("total")).select(
+        F.col("page.item").alias("page_url_clean"),
+        F.col("page.count").alias("pageviews_est"),
+        (F.col("page.count") / F.col("total")).alias("share_est"),
     )
 
 

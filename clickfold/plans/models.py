@@ -138,7 +138,8 @@ def build_pro_propensity(fact_with_sessions: DataFrame) -> DataFrame:
 
 
 FORECAST_DAYS = 14
-SEASON_WEEKS = 4
+# A week counts half as much as the week so many weeks later.
+HALF_LIFE_WEEKS = 2
 
 
 def daily_series(fact: DataFrame) -> DataFrame:
@@ -154,20 +155,24 @@ def daily_series(fact: DataFrame) -> DataFrame:
 
 
 def seasonal_forecast(
-    series: DataFrame, horizon: int = FORECAST_DAYS, weeks: int = SEASON_WEEKS
+    series: DataFrame, horizon: int = FORECAST_DAYS, half_life: float = HALF_LIFE_WEEKS
 ) -> DataFrame:
     """Forecast each of the next ``horizon`` days as the mean of the same weekday
-    over the last ``weeks`` weeks of history.
+    over all history, in which recent weeks weigh more.
 
     The series has one row per day, so the history and the forecast calendar
     are bounded by the number of days.
     """
     last = series.agg(F.max("day").alias("last"))
-    recent = series.join(last, F.col("day") > F.date_sub(F.col("last"), 7 * weeks)).select(
-        F.dayofweek("day").alias("weekday"), "events", "visitors"
+    weeks_ago = F.floor(F.datediff("last", "day") / 7)
+    weighted = series.join(last, F.col("day") <= F.col("last")).select(
+        F.dayofweek("day").alias("weekday"), "events", "visitors", F.pow(F.lit(0.5), weeks_ago / half_life).alias("weight")
     )
-    profile = recent.groupBy("weekday").agg(
-        F.avg("events").alias("events_forecast"), F.avg("visitors").alias("visitors_forecast")
+    profile = weighted.groupBy("weekday").agg(
+        *[
+            (F.sum(F.col(c) * F.col("weight")) / F.sum("weight")).alias(f"{c}_forecast")
+            for c in ("events", "visitors")
+        ]
     )
     future = last.select(
         F.explode(F.sequence(F.date_add("last", 1), F.date_add("last", horizon))).alias("day"),

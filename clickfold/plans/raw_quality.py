@@ -24,7 +24,14 @@ from clickfold.plans.summaries import (
 from clickfold.schemas import FACT_PARAMS, GRAIN_COLUMNS, ParamSpec, RAW_EVENT_SCHEMA
 from clickfold.operators.pivot import grain_columns
 from clickfold.sources.scratch import scratch_dir
-from clickfold.sources.storage import materialize, read_files, write_days
+from clickfold.sources.storage import (
+    materialize,
+    partition_path,
+    read_files,
+    table_exists,
+    write_day,
+    write_days,
+)
 from clickfold.sources.tables import read_web_events
 
 SESSION_KEY = "ga_session_id"
@@ -152,11 +159,22 @@ def build_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def load_with_quarantine(raw: DataFrame, flat_table: str, quarantine_table: str) -> None:
     """Write valid rows as flat partitions of their shard and invalid rows aside.
 
-    Both writes replace only the shards present in ``raw``.
+    In both tables, exactly the shards present in ``raw`` are replaced, also where
+    a shard has no row for one of them any more.
     """
+    tally = raw.where(F.col("shard_date").isNotNull()).groupBy("shard_date").agg(
+        _n().alias("rows"), F.count(invalid_reason(raw)).alias("bad")
+    )
+    # One row per calendar day.
+    days = tally.where((F.col("bad") == 0) | (F.col("bad") == F.col("rows"))).collect()
     valid, bad = build_quarantine(raw)
     write_days(flatten_events(valid), flat_table)
     write_days(bad, quarantine_table, column="shard_date")
+    for day in days:
+        emptied, column = (flat_table, "run_date") if day["bad"] else (quarantine_table, "shard_date")
+        if table_exists(raw.sparkSession, partition_path(emptied, column, day["shard_date"])):
+            rows = flatten_events(valid) if day["bad"] else bad
+            write_day(rows.limit(0), emptied, day["shard_date"], column)
 
 
 QUARANTINE_SCHEMA = T.StructType(

@@ -1,16 +1,10 @@
 """Running counts of raw rows and exact distinct visitors as events stream in.
 
-A distinct count is not an aggregate a stream can update in place, so the
-stateful step counts rows per (key, visitor) instead: that is an ordinary
-streaming aggregation with an event-time watermark, kept in Spark's state
-store and emitted in update mode. Each micro-batch's updated counts are
-written to a changelog folder named by batch id (a replayed batch rewrites
-its own folder, so nothing is counted twice). The report takes the latest
-count of every (key, visitor) and rolls them up: rows are summed and non-null
-visitors counted.
-
-Rows arrive up to three reporting days late, so the watermark trails the
-newest event time by five days; state for older keys is dropped.
+A distinct count is not an aggregate a stream can update in place, so each
+micro-batch counts its rows per (key, visitor) and writes them to a folder named
+by its batch id; a replayed batch rewrites its own folder, so nothing is counted
+twice. The report adds the counts up and counts non-null visitors. No row is ever
+too late, since no state has to be closed.
 """
 
 from __future__ import annotations
@@ -23,51 +17,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickfold.functions import dates
 
-LATENESS = "5 days"
-
-
-def _changelog_writer(changelog: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{changelog}/batch_id={batch_id}"
-        )
-
-    return write
-
 
 def start_keyed_visitor_counts(
     events: DataFrame,
-    event_time: Column,
     keys: Sequence[Column],
     changelog: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream per-(keys, visitor) row counts into a changelog folder.
-
-    ``keys`` may use the watermarked column ``_event_time``; grouping on it (or
-    on a window of it) lets Spark drop state once the watermark passes.
-    """
-    timed = events.withColumn("_event_time", event_time).withWatermark("_event_time", LATENESS)
-    counted = timed.groupBy(*keys, "user_pseudo_id").agg(F.count(F.lit(1)).alias("rows"))
-    writer = (
-        counted.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(changelog))
-    )
+    """Stream each batch's row counts per (keys, visitor) into a folder of its own."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counted = batch.groupBy(*keys, "user_pseudo_id").agg(F.count(F.lit(1)).alias("rows"))
+        counted.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def rollup_changelog(spark: SparkSession, changelog: str, keys: Sequence[Column]) -> DataFrame:
-    """Rows and exact distinct visitors per key from the latest per-visitor counts."""
+    """Rows and exact distinct visitors per key from the per-visitor counts of all batches."""
     log = spark.read.parquet(changelog)
-    latest = log.groupBy(*keys, "user_pseudo_id").agg(
-        F.max_by("rows", "batch_id").alias("rows")
-    )
-    names = [k for k in latest.columns if k not in ("user_pseudo_id", "rows")]
-    return latest.groupBy(*names).agg(
+    totals = log.groupBy(*keys, "user_pseudo_id").agg(F.sum("rows").alias("rows"))
+    names = [k for k in totals.columns if k not in ("user_pseudo_id", "rows")]
+    return totals.groupBy(*names).agg(
         F.sum("rows").cast("long").alias("rows"),
         F.count("user_pseudo_id").alias("visitors"),
     )
@@ -79,8 +54,7 @@ def start_daily_event_counts(
     """Counts per (event_date, event_name); late rows land in their own day."""
     return start_keyed_visitor_counts(
         events.where(F.col("event_date").isNotNull()),
-        F.to_timestamp(F.col("event_date"), "yyyyMMdd"),
-        [F.col("event_date"), F.col("event_name"), F.col("_event_time")],
+        [F.col("event_date"), F.col("event_name")],
         changelog,
         checkpoint,
         available_now,
@@ -97,8 +71,7 @@ def start_hourly_active_visitors(
     """Counts per UTC hour window of event time; late rows count in their own hour."""
     return start_keyed_visitor_counts(
         events.where(F.col("event_timestamp").isNotNull()),
-        dates.micros_to_timestamp("event_timestamp"),
-        [F.window("_event_time", "1 hour").alias("window")],
+        [F.window(dates.micros_to_timestamp("event_timestamp"), "1 hour").alias("window")],
         changelog,
         checkpoint,
         available_now,

@@ -6,7 +6,6 @@ import pandas as pd
 import pytest
 
 from clickfold.plans import approx, fact, reports, sessions, summaries
-from clickfold.operators.heavy_hitters import misra_gries
 
 
 def _pdf(df):
@@ -62,16 +61,6 @@ def test_duration_quantiles_are_present_values_of_right_rank(spark, odd_dir):
             )
 
 
-def test_misra_gries_bounds(spark):
-    rows = [("a",)] * 500 + [("b",)] * 300 + [(f"x{i}",) for i in range(2000)] + [(None,)] * 10
-    df = spark.createDataFrame(rows, "v string").repartition(4)
-    got = {r["value"]: r["count"] for r in misra_gries(df, "v", 20).collect()}
-    total = 2800
-    assert 500 - total / 21 <= got["a"] <= 500
-    assert 300 - total / 21 <= got["b"] <= 300
-    assert None not in got
-
-
 def test_approx_top_pages_threshold(spark, odd_dir):
     f = fact.stored_fact(spark, odd_dir)
     views = _pdf(f.where("event_name = 'page_view' AND page_url_clean IS NOT NULL").select("page_url_clean"))
