@@ -8,9 +8,9 @@ part of it that can reach the wanted similarity is computed:
   more share a column among the first n - ceil(t n) + 1 of each (n: the
   document's n-grams), so only those entries are multiplied.
 - Within a column (a block of the product) each document first meets only the
-  column's first document; those still apart then meet one more, another in each
-  column. Documents linked that way need not meet each other; the whole product
-  is formed only between documents that are still apart.
+  column's first document; those still apart then meet another one, round by round,
+  until a round links few. Documents linked that way need not meet each other; the
+  whole product is formed only between documents that are still apart.
 - In the whole product, pairs are left out whose bit maps differ too much. Every
   n-gram flips one bit of its document's map, so n-grams that two documents do not
   share are at least as many as the bits in which their maps differ.
@@ -36,6 +36,8 @@ from clickfold.sources.tables import read_table
 SLOTS = 1 << 20
 # Bit maps have 64 bits in each of so many numbers.
 MAP_LONGS = 4
+# Rounds go on while they find one link or more for so many entries of the matrix.
+LEAST_YIELD = 1000
 
 
 def _grams(texts: pa.Array, width: int, distinct: bool = True):
@@ -192,9 +194,10 @@ def ngram_jaccard_classes(
         entries.groupBy("gram")
         .agg(F.min(F.struct("n", "id")).alias("head"), F.count("*").alias("size"))
         .where("size > 1")
-        .select("gram", "head")
     )
     columns = stored(entries.join(heads, "gram"), "columns")
+    # Documents whose rare n-grams many others have lie in the middle of their group and link most.
+    middle = stored(columns.groupBy("id").agg((F.sum(F.log("size")) / F.first("n")).alias("middle")), "middles")
 
     def met(rows: DataFrame) -> DataFrame:
         pairs = rows.select(
@@ -205,30 +208,39 @@ def ngram_jaccard_classes(
     def placed(links: DataFrame) -> DataFrame:
         """The columns with each document's part: the least document it is linked to so far."""
         parts = stored(connected_components(links, "a", "b"), "parts").withColumnRenamed("node", "id")
-        return columns.join(parts, "id", "left").select(
-            "gram", "id", "n", F.coalesce("component", "id").alias("part")
+        return columns.join(middle, "id").join(parts, "id", "left").select(
+            "gram", "id", "n", "middle", F.coalesce("component", "id").alias("part")
         )
 
-    links = met(columns.where("id != head.id"))
+    links, number = met(columns.where("id != head.id")), 0
     parts = stored(placed(links), "columns")
-    heads = parts.groupBy("gram").agg(
-        F.min_by(F.struct("n", "id", "part"), F.xxhash64("gram", "id")).alias("head"),
-        F.min("part").alias("least"),
-        F.max("part").alias("greatest"),
-    )
-    mixed = parts.join(heads.where("least != greatest"), "gram")
-    links = links.unionByName(met(mixed.where("part != head.part")))
+    while True:
+        # Columns that share documents mostly get the same head, so that overlaps add up.
+        chance = F.pmod(F.xxhash64(F.lit(number), "id"), F.lit(1000)) / 1000
+        heads = parts.groupBy("gram").agg(
+            F.max_by(F.struct("n", "id", "part"), F.struct(F.col("middle") * (1 + number * chance), "id")).alias("head"),
+            F.min("part").alias("least"),
+            F.max("part").alias("greatest"),
+        )
+        mixed = parts.join(heads.where("least != greatest"), "gram")
+        more = met(mixed.where("part != head.part"))
+        links, found = links.unionByName(more), more.count()
+        parts = stored(placed(links), "columns")
+        number += 1
+        if LEAST_YIELD * found <= columns.count():
+            break
 
     # The whole product of what is still apart. A column's most common part is
     # the one its head most likely has, so its members only meet the others.
-    parts = stored(placed(links), "columns")
     heads = parts.groupBy("gram").agg(
         F.min_by("part", F.xxhash64("gram", "id")).alias("main"),
         F.min("part").alias("least"),
         F.max("part").alias("greatest"),
     )
     maps = profiles.dropDuplicates(["id"]).select("id", "map")
-    mixed = stored(parts.join(heads.where("least != greatest"), "gram").join(maps, "id"), "columns")
+    mixed = stored(
+        parts.drop("middle").join(heads.where("least != greatest"), "gram").join(maps, "id"), "columns"
+    )
     others = mixed.select("gram", *(F.col(c).alias(f"b_{c}") for c in ("id", "n", "part", "map")))
     differing = sum(F.bit_count(F.col("map")[i].bitwiseXOR(F.col("b_map")[i])) for i in range(MAP_LONGS))
     sizes = F.col("n") + F.col("b_n")
