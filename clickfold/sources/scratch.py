@@ -57,7 +57,11 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
-    """Delete the scratch folders made inside this block when it ends."""
+    """Delete the scratch folders made inside this block when it ends without an error.
+
+    After an error they stay: when a table's replacement fails half-way, its new
+    rows are complete in one of them and may exist nowhere else.
+    """
     if not hasattr(_scopes, "stack"):
         _scopes.stack = []
     made: list[str] = []
@@ -66,5 +70,5 @@ def scratch_scope(spark: SparkSession) -> Iterator[list[str]]:
         yield made
     finally:
         _scopes.stack.pop()
-        for path in made:
-            _delete(spark, path)
+    for path in made:
+        _delete(spark, path)
