@@ -6,7 +6,8 @@ falls back to a machine-local folder.
 
 Jobs that know when their intermediates are no longer read (a refresh, one
 streaming micro-batch) open a ``scratch_scope``: folders made inside it are
-deleted when it closes. Only folders made in that scope are ever deleted.
+deleted when it closes without an error. Only folders made in that scope are ever
+deleted.
 """
 
 from __future__ import annotations
