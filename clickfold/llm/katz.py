@@ -1,12 +1,12 @@
 """Log probabilities of texts under a Katz backoff model of word pairs.
 
-Training counts words and pairs of neighbouring words. A pair seen ``LEAST_PAIR``
-times or more keeps its Good-Turing discounted share of its first word's count.
+Training counts words and pairs of neighbouring words. Every pair seen, even once,
+keeps its Good-Turing discounted share of its first word's count.
 What is left of that word goes to all other words in proportion to their own
 frequency, with a backoff weight that makes each word's probabilities sum to 1.
 
 With base(w) as the frequency model, every token's log probability is
-log base(w) + log weight(h), plus a gain if the pair (h, w) was kept. A text's
+log base(w) + log weight(h), plus a gain if the pair (h, w) was seen. A text's
 score is therefore a sum of values looked up by word and by pair. Both tables
 are stored and grow with the corpus. Their most frequent entries, a fixed number,
 are broadcast and looked up in place; all other tokens are joined with the table.
@@ -29,7 +29,6 @@ from clickfold.llm.words import word_blocks
 from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
-LEAST_PAIR = 2
 DISCOUNTED = 5
 FREQUENT = 1 << 18
 FILTER_BITS = 27
@@ -152,7 +151,7 @@ def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
     scale = total + 0.1 * (kinds + 1)
     seen = Observation()
     spread = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
-    pairs = stored(_counts(texts, pairs=True).observe(seen, *spread).where(F.col("n") >= LEAST_PAIR), "pair-counts")
+    pairs = stored(_counts(texts, pairs=True).observe(seen, *spread), "pair-counts")
     factors = discounts([seen.get.get(f"n{r}", 0) for r in range(1, DISCOUNTED + 2)])
     kept = F.element_at(F.array(*map(F.lit, [*factors, 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
 
@@ -164,13 +163,21 @@ def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
         F.lit(int(START >> np.uint64(32))).cast("long").alias("code"), "n"
     )
     firsts = by_code.unionByName(texts_seen).select(F.col("code").alias("first"), F.col("n").alias("first_n"))
-    nexts = by_code.select(F.col("code").alias("next"), ((F.col("n") + 0.1) / scale).alias("base"))
-    shares = stored(
+    nexts = by_code.select(F.col("code").alias("next"), F.col("n").alias("next_n"))
+    # Counts take much less room than the shares made from them.
+    counted = stored(
         pairs.select("key", "n", code.alias("first"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("next"))
         .join(firsts, "first")
         .join(nexts, "next")
-        .select("key", "n", "first", "base", (kept * F.col("n") / (F.col("first_n") + 1)).alias("share")),
-        "pair-shares",
+        .select("key", "n", "first_n", "next_n"),
+        "pair-words",
+    )
+    shares = counted.select(
+        "key",
+        "n",
+        code.alias("first"),
+        ((F.col("next_n") + 0.1) / scale).alias("base"),
+        (kept * F.col("n") / (F.col("first_n") + 1)).alias("share"),
     )
     weights = stored(
         shares.groupBy("first")

@@ -26,6 +26,18 @@ def test_pair_probabilities_sum_to_one(spark):
     assert all(math.isfinite(x) for x in [*score.values(), *base])
 
 
+def test_pairs_seen_once_count(spark):
+    model = train(documents(spark, rows_of(["red kite", "blue boat", "old barn"])).select("text"))
+    assert model[1].count() == 9
+    got = score_texts(documents(spark, [(1, "red kite"), (2, "red boat")]), model).collect()
+    score = {r.doc_id: r.score for r in got}
+    # Each word was seen once, so half a count is left to "kite" after "red", of one and a spare.
+    # "boat" gets its part of the rest, as one of all words but "kite".
+    scale = 9 + 0.1 * 8
+    rest = (1 - 0.25) * (1.1 / scale) / (1 - 1.1 / scale)
+    assert math.isclose(score[1] - score[2], math.log10(0.25 / rest), abs_tol=1e-9)
+
+
 def test_scores_of_held_out_copies_and_odd_rows(spark):
     texts = made_up_texts()
     model = train(documents(spark, rows_of(texts[:60])).select("text"))
