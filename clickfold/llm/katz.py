@@ -74,7 +74,7 @@ def _frequent(table: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarr
     return keys[order], np.stack([found[v].to_numpy() for v in values], 1)[order].astype(np.float64)
 
 
-def _filter(table: DataFrame) -> np.ndarray:
+def key_filter(table: DataFrame) -> np.ndarray:
     """A bit table of fixed size in which every key sets one bit."""
     place = F.pmod("key", F.lit((1 << FILTER_BITS) - 39))
     rows = (
@@ -88,10 +88,16 @@ def _filter(table: DataFrame) -> np.ndarray:
     return out
 
 
+def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """True for every key in the filter, and for a few others."""
+    place = keys % ((1 << FILTER_BITS) - 39)
+    return (bits[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1
+
+
 def _looked_up(docs: DataFrame, table: DataFrame, values: list[str], pairs: bool) -> DataFrame:
     """Per id: number of tokens, and the sums of the table's values over them; 0 where it has none."""
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((*_frequent(table, values), _filter(table)))
+    shared = context.broadcast((*_frequent(table, values), key_filter(table)))
     names = ["id", "key", "tokens", *values]
 
     def look(batches):
@@ -107,8 +113,7 @@ def _looked_up(docs: DataFrame, table: DataFrame, values: list[str], pairs: bool
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.nulls(len(ids), pa.int64()), pa.array(np.diff(bounds)), *map(pa.array, sums.T.copy())], names
                 )
-                place = tokens % ((1 << FILTER_BITS) - 39)
-                rest = np.flatnonzero(~hit & ((bits[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1))
+                rest = np.flatnonzero(~hit & may_hold(bits, tokens))
                 text = np.searchsorted(bounds, rest, "right") - 1
                 for i in range(0, len(rest), 1 << 17):
                     part = slice(i, i + (1 << 17))
