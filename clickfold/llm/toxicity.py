@@ -5,8 +5,9 @@ words are max-pooled over the whole text and feed a logistic output. Since a
 filter is linear, each trained model is folded into one table of filter
 responses per word and place, and scoring adds up rows of these tables.
 
-The threshold is calibrated for each language on labelled texts held back from
-training. The language of a text is guessed from its own words, never from a
+The threshold is calibrated for each language on all labelled texts that were not
+trained on. A language with fewer than ``LEAST_LABELS`` of them for either label
+gets the threshold of all languages together. The language of a text is guessed from its own words, never from a
 column. Scores are shifted so that the calibrated threshold is always 0.7.
 
 Null texts, and texts without a word that training knows, score 0.
@@ -37,6 +38,11 @@ BATCH = 64
 THRESHOLD = 0.7
 # Training reads at most this many labelled texts, those with the smallest hash of their text.
 TRAINING_TEXTS = 6000
+# One labelled text in so many is never trained on.
+HELD_BACK = 4
+LEAST_LABELS = 20
+# Logits are counted in steps of this size to find thresholds.
+STEP = 1 / 256
 
 
 def _slots(words: np.ndarray) -> np.ndarray:
@@ -93,11 +99,11 @@ def _padded(words: np.ndarray, bounds: np.ndarray, filled: np.ndarray) -> tuple[
     return out, bounds[:-1][filled] + place
 
 
-def _calibrated(logits: np.ndarray, labels: np.ndarray) -> float:
+def _calibrated(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> float:
     """The threshold with fewest errors, in the middle of the widest stretch that has as few."""
-    order = np.argsort(logits)
-    logits, labels = logits[order], labels[order]
-    errors = np.concatenate([[0], np.cumsum(labels)]) + np.concatenate([np.cumsum((1 - labels)[::-1])[::-1], [0]])
+    logits, at = np.unique(logits, return_inverse=True)
+    toxic, fine = (np.bincount(at, counts * (labels == k), len(logits)) for k in (1, 0))
+    errors = np.concatenate([[0], np.cumsum(toxic)]) + np.concatenate([np.cumsum(fine[::-1])[::-1], [0]])
     edges = np.concatenate([[logits[0] - 1], logits, [logits[-1] + 1]])
     best = np.flatnonzero(errors == errors.min())
     widest = best[np.argmax(edges[best + 1] - edges[best])]
@@ -105,7 +111,7 @@ def _calibrated(logits: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, seed: int = 7) -> Model:
-    """Fit by Adam on the logistic loss; a quarter of the texts is kept for the thresholds."""
+    """Fit by Adam on the logistic loss; all thresholds are 0."""
     rng = np.random.default_rng(seed)
     kinds = max(1, int(languages.max(initial=-1)) + 1)
     spread = np.bincount(np.concatenate([*(np.unique(t) for t in texts), np.zeros(0, np.int64)]), minlength=1 << SLOT_BITS)
@@ -141,12 +147,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, se
             [[0], np.cumsum([len(texts[i]) for i in chosen], dtype=np.int64)]
         )
 
-    order = np.array([i for i in rng.permutation(len(texts)) if len(texts[i])], np.int64)
-    held, learned = order[: len(order) // 4], order[len(order) // 4 :]
-    if len(set(labels[held])) < 2 or len(set(labels[learned])) < 2:
-        model = folded()
-        model.output, model.output_bias, model.thresholds = np.zeros(size), -30.0, np.zeros(kinds)
-        return model
+    learned = np.array([i for i in range(len(texts)) if len(texts[i])], np.int64)
+    if len(set(labels[learned])) < 2:
+        return _silent(folded())
     weight = np.where(labels == 1, (labels == 0).sum() / max(1, (labels == 1).sum()), 1.0) ** 0.5
     step = 0
     for _ in range(EPOCHS):
@@ -186,25 +189,50 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, se
                 square[rows] = 0.99 * square[rows] + 0.01 * slope**2
                 p[rows] -= 0.02 * mean[rows] / (1 - 0.9**step) / (np.sqrt(square[rows] / (1 - 0.99**step)) + 1e-7)
 
-    model = folded()
-    words, bounds = joined(held)
-    logits, guessed = model.logits(words, bounds), model.languages(words, bounds)
-    model.thresholds[:] = _calibrated(logits, labels[held])
-    for language in range(kinds):
-        own = guessed == language
-        if min((labels[held][own] == 1).sum(), (labels[held][own] == 0).sum()) >= 20:
-            model.thresholds[language] = _calibrated(logits[own], labels[held][own])
+    return folded()
+
+
+def _silent(model: Model) -> Model:
+    """The model without an opinion: every text scores 0."""
+    model.output, model.output_bias = np.zeros_like(model.output), -30.0
+    return model
+
+
+def _calibrate(model: Model, labelled: DataFrame) -> Model:
+    """Set the thresholds by all rows of (text, toxic)."""
+    shared = labelled.sparkSession.sparkContext.broadcast(model)
+    names = ["language", "toxic", "step"]
+
+    def score(batches):
+        for batch in batches:
+            for first, found, bounds in word_blocks(batch.column(0), letters_only=True):
+                words = shared.value.index[_slots(found)]
+                steps = np.rint(shared.value.logits(words, bounds) / STEP).astype(np.int64)
+                guessed = shared.value.languages(words, bounds)
+                filled = pa.array(np.diff(bounds) > 0)
+                labels = batch.column(1).slice(first, len(steps))
+                yield pa.RecordBatch.from_arrays([pa.array(guessed), labels, pa.array(steps)], names).filter(filled)
+
+    counts = labelled.select("text", "toxic").mapInArrow(score, "language long, toxic int, step long")
+    counts = counts.groupBy(*names).agg(F.count("*").alias("n")).toArrow()
+    language, labels, steps, n = (counts[name].to_numpy() for name in [*names, "n"])
+    if len(set(labels)) < 2:
+        return _silent(model)
+    model.thresholds[:] = _calibrated(steps * STEP, labels, n)
+    for k in range(len(model.thresholds)):
+        own = language == k
+        if min(n[own & (labels == label)].sum() for label in (0, 1)) >= LEAST_LABELS:
+            model.thresholds[k] = _calibrated(steps[own] * STEP, labels[own], n[own])
     return model
 
 
 def fit_toxicity(labelled: DataFrame) -> Model:
-    """Train on (text, toxic, lang), reading at most TRAINING_TEXTS rows."""
-    chosen = (
-        labelled.where("toxic in (0, 1)")
-        .select(F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"), F.col("lang").cast("string"))
-        .orderBy(F.xxhash64("text"), "toxic", "lang")
-        .limit(TRAINING_TEXTS)
-    )
+    """Train on at most TRAINING_TEXTS rows of (text, toxic, lang) and calibrate on all others."""
+    labelled = labelled.where("toxic in (0, 1)").select(
+        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"), F.col("lang").cast("string")
+    ).withColumn("place", F.xxhash64("text"))
+    held = F.pmod("place", F.lit(HELD_BACK)) == 0
+    chosen = labelled.where(~held).orderBy("place", "toxic", "lang").limit(TRAINING_TEXTS)
 
     def encode(batches):
         for batch in batches:
@@ -214,14 +242,16 @@ def fit_toxicity(labelled: DataFrame) -> Model:
                 for i in range(len(bounds) - 1)
             ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.list_(pa.int64())), batch.column(1), batch.column(2)], ["words", "toxic", "lang"]
+                [pa.array(words, pa.list_(pa.int64())), *batch.columns[1:]], ["words", "toxic", "lang", "place"]
             )
 
-    found = chosen.mapInArrow(encode, "words array<long>, toxic int, lang string").toArrow().combine_chunks()
+    found = chosen.mapInArrow(encode, "words array<long>, toxic int, lang string, place long").toArrow().combine_chunks()
     names = sorted({x for x in found["lang"].to_pylist() if x is not None})
     languages = np.array([names.index(x) if x is not None else -1 for x in found["lang"].to_pylist()], np.int64)
     texts = [x.values.to_numpy(zero_copy_only=False) for x in found["words"]]
-    return train(texts, np.array(found["toxic"].to_pylist(), np.int64), languages)
+    model = train(texts, np.array(found["toxic"].to_pylist(), np.int64), languages)
+    last = max(found["place"].to_pylist(), default=0)
+    return _calibrate(model, labelled.where(held | (F.col("place") > last)))
 
 
 def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from clickfold.llm import toxicity
 from clickfold.llm.katz import score_texts, train
 from clickfold.llm.language_id import label_languages, learn_languages
 from clickfold.llm.toxicity import fit_toxicity, toxicity_scores
@@ -85,6 +86,20 @@ def test_toxic_words_are_learned(spark):
     assert all(0 <= r.toxicity < 0.7 for r in odd)
 
 
+def test_every_language_has_its_own_threshold(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 100)
+    rng = random.Random(8)
+    rows = []
+    for i in range(600):
+        lang = "xyz"[i % 3] * 2
+        words = sentence(rng, lang, 20).split()
+        if i % 4 == 0:
+            words[rng.randrange(20)] = "blurgh"
+        rows.append((" ".join(words), int(i % 4 == 0), lang))
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"))
+    assert len(set(model.thresholds)) == 3
+
+
 @pytest.mark.parametrize("labels", [[], [("a", 1, None)], [(None, None, "xx")]])
 def test_no_usable_labels(spark, labels):
     model = fit_toxicity(spark.createDataFrame(labels, "text string, toxic int, lang string"))
