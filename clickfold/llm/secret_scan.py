@@ -7,8 +7,8 @@ the documents left are searched with the expression itself. A rule without a
 mandatory trigram is run over all documents.
 
 Null texts count as empty and hold no secrets. Rows that repeat an id are found
-once each; rows with a null id are not searched by trigram rules, only by the
-others. An empty table gives an empty result, and other columns are ignored.
+once each; rows with a null id can't be looked up in the index and are searched
+with every rule. An empty table gives an empty result, and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -161,7 +161,7 @@ def find_secrets(
     for i, (rule, query) in enumerate(zip(rules, queries, strict=True)):
         chosen = F.col("text").rlike(rule.pattern)
         if query is not True:
-            chosen = F.coalesce(F.array_contains("rules", i), F.lit(False)) & chosen
+            chosen = F.coalesce(F.array_contains("rules", i), F.col("id").isNull()) & chosen
         spans.append(F.when(chosen, _matches(rule, i)).otherwise(none))
     return rows.select(F.col("id").alias(id_col), F.array_sort(F.flatten(F.array(*spans))).alias("secrets"))
 
