@@ -4,11 +4,12 @@ Level 0 names every line by the first place with the same line. Level k + 1 name
 the run of 2^(k+1) lines from a place by the first place with the same run, from
 the two names of its halves. Places that share a name form an interval of the
 suffix array whose common prefix is at least that long; places without a twin
-drop out, so levels shrink and end with the longest repeat.
+drop out, so levels shrink.
 
-From each place, the run goes on as far as it agrees with the first place of its
-highest level. Runs of enough characters are repeats, and all but the first copy
-can be removed. Places are ordered by document id, then line.
+A repeat of enough characters consists of shortest runs that have enough: from each
+line onwards, and back from each line. Such a run is named by the two names, of the
+highest level that fits, at its begin and at its end. All but its first copy can be
+removed. Places are ordered by document id, then line.
 
 Lines are compared without white space at their ends. Null texts count as
 empty. Rows without an id are left out of the comparison and keep their text;
@@ -18,36 +19,71 @@ result, and other columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
 
-def _named(places: DataFrame, *key: str) -> DataFrame:
-    """(id, line, first_id, first_line) of places that are not alone with their key."""
+def _named(places: DataFrame, *key: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, line, *keep, first_id, first_line) of places that are not alone with their key."""
     groups = places.groupBy(*key).agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("size"))
     groups = stored(groups.where("size > 1").drop("size"), "line-runs")
     return stored(
         places.join(groups, list(key)).select(
-            "id", "line", F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line")
+            "id", "line", *keep, F.col("first.id").alias("first_id"), F.col("first.line").alias("first_line")
         ),
         "line-names",
     )
 
 
+def _shortest_runs(texts: DataFrame, least_chars: int) -> DataFrame:
+    """(id, line, lines) of the shortest runs of ``least_chars`` from every line onwards and back."""
+
+    def find(batches):
+        for batch in batches:
+            sizes = batch.column(1)
+            bounds = sizes.offsets.to_numpy().astype(np.int64)
+            bounds = bounds - bounds[0]
+            ends = np.cumsum(sizes.flatten().to_numpy(), dtype=np.int64)
+            begins = np.concatenate([[0], ends[:-1]])
+            at = np.arange(len(ends))
+            text = np.searchsorted(bounds, at, "right") - 1
+            last = np.maximum(np.searchsorted(ends, begins + least_chars), at)
+            first = np.minimum(np.searchsorted(begins, ends - least_chars, "right") - 1, at)
+            on, back = last < bounds[text + 1], first >= bounds[text]
+            runs = np.concatenate([np.stack([at, last], 1)[on], np.stack([first, at], 1)[back]])
+            runs = np.unique(runs, axis=0)
+            text = text[runs[:, 0]]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(text)),
+                    pa.array((runs[:, 0] - bounds[text]).astype(np.int32)),
+                    pa.array((runs[:, 1] - runs[:, 0] + 1).astype(np.int32)),
+                ],
+                ["id", "line", "lines"],
+            )
+
+    chars = F.transform(F.split("text", "\n"), lambda x: F.length(F.trim(x)))
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.select("id", chars.alias("chars")).mapInArrow(find, f"id {kind}, line int, lines int")
+
+
 def repeated_runs(docs: DataFrame, least_chars: int = 50) -> DataFrame:
-    """(id, line, lines, first_id, first_line): runs of (id, text) that stood earlier already."""
-    lines = docs.where("id is not null").dropDuplicates(["id"]).select(
-        "id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n")).alias("line", "text")
-    )
-    lines = stored(
-        lines.select("id", "line", F.length(F.trim("text")).alias("chars"), F.sha2(F.trim("text"), 256).alias("key")),
-        "lines",
-    )
+    """(id, line, lines, first_id, first_line): runs of (id, text) that stood earlier already.
+
+    Longer repeats are given as several runs that overlap.
+    """
+    texts = docs.where("id is not null").dropDuplicates(["id"]).select("id", F.coalesce("text", F.lit("")).alias("text"))
+    lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    lines = stored(lines.select("id", "line", F.sha2(F.trim("text"), 256).alias("key")), "lines")
+    runs = stored(_shortest_runs(texts, least_chars), "shortest-runs")
+    longest = runs.agg(F.max("lines")).first()[0] or 0
     levels = [_named(lines, "key")]
-    while levels[-1].limit(1).count():
+    while 1 << len(levels) <= longest and levels[-1].limit(1).count():
         step = 1 << (len(levels) - 1)
         second = levels[-1].select(
             "id",
@@ -57,56 +93,18 @@ def repeated_runs(docs: DataFrame, least_chars: int = 50) -> DataFrame:
         )
         pairs = levels[-1].join(second, ["id", "line"])
         levels.append(_named(pairs, "first_id", "first_line", "then_id", "then_line"))
-    levels.pop()
 
-    # Each place's highest level with an earlier twin; what only continues the run before is left out.
-    best = lines.select("id", "line").limit(0).select(
-        "id", "line", F.col("id").alias("first_id"), F.col("line").alias("first_line"), F.lit(0).alias("level")
-    )
+    named = None
     for k, level in enumerate(levels):
-        best = best.unionByName(level.withColumn("level", F.lit(k)))
-    best = (
-        best.where(F.struct("first_id", "first_line") < F.struct("id", "line"))
-        .groupBy("id", "line")
-        .agg(F.max_by(F.struct("first_id", "first_line", "level"), "level").alias("best"))
-        .select("id", "line", "best.*")
-    )
-    before = lambda c: F.lag(c).over(Window.partitionBy("id").orderBy("line"))
-    continues = (
-        (before("line") == F.col("line") - 1)
-        & (before("first_id") == F.col("first_id"))
-        & (before("first_line") == F.col("first_line") - 1)
-    )
-    runs = stored(
-        best.withColumn("continues", F.coalesce(continues, F.lit(False)))
-        .where(~F.col("continues"))
-        .select("id", "line", "first_id", "first_line", F.pow(F.lit(2), "level").cast("int").alias("lines")),
-        "runs",
-    )
-    # What follows agrees for less than 2^level lines more, else the level were higher.
-    for k in [*range(len(levels))][::-1]:
-        names = levels[k].select("id", F.col("line").alias("at"), F.struct("first_id", "first_line").alias("name"))
-        here = names.select("id", "at", F.col("name").alias("own"))
-        there = names.select(F.col("id").alias("first_id"), F.col("at").alias("first_at"), F.col("name").alias("other"))
-        runs = stored(
-            runs.withColumns({"at": F.col("line") + F.col("lines"), "first_at": F.col("first_line") + F.col("lines")})
-            .join(here, ["id", "at"], "left")
-            .join(there, ["first_id", "first_at"], "left")
-            .withColumn("lines", F.col("lines") + F.when(F.col("own") == F.col("other"), 1 << k).otherwise(0))
-            .select("id", "line", "first_id", "first_line", "lines"),
-            "runs",
-        )
-    sizes = lines.withColumn(
-        "total", F.sum("chars").over(Window.partitionBy("id").orderBy("line"))
-    ).select("id", "line", "chars", "total")
-    ends = sizes.select("id", F.col("line").alias("last"), F.col("total").alias("end_total"))
-    return (
-        runs.join(sizes, ["id", "line"])
-        .withColumn("last", F.col("line") + F.col("lines") - 1)
-        .join(ends, ["id", "last"])
-        .where(F.col("end_total") - F.col("total") + F.col("chars") >= least_chars)
-        .select("id", "line", "lines", "first_id", "first_line")
-    )
+        name = F.struct("first_id", "first_line")
+        begin = level.select("id", "line", name.alias("begin"))
+        end = level.select("id", F.col("line").alias("at"), name.alias("end"))
+        own = runs.where((F.col("lines") >= 1 << k) & (F.col("lines") < 2 << k))
+        own = own.withColumn("at", F.col("line") + F.col("lines") - (1 << k))
+        own = own.join(begin, ["id", "line"]).join(end, ["id", "at"]).select("id", "line", "lines", "begin", "end")
+        named = named.unionByName(own) if named is not None else own
+    repeats = _named(stored(named, "named-runs"), "lines", "begin", "end", keep=("lines",))
+    return repeats.where(F.struct("first_id", "first_line") < F.struct("id", "line"))
 
 
 def without_repeated_lines(
