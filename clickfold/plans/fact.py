@@ -31,7 +31,7 @@ from clickfold.schemas import (
     GEO_COLUMNS,
     GRAIN_COLUMNS,
 )
-from clickfold.sources.storage import materialize
+from clickfold.sources.storage import materialize, write_snapshot
 from clickfold.sources.tables import read_web_events
 
 TRAFFIC_FILL = {
@@ -162,15 +162,11 @@ def first_bad_event_date(rows: DataFrame) -> str | None:
 
 
 def write_event_fact(raw: DataFrame, path: str) -> None:
-    """Overwrite the stored fact with the fact of ``raw``, or fail writing nothing.
-
-    An overwrite clears its target before the job runs, so the dates are
-    checked first: a bad event_date fails before anything is touched.
-    """
+    """Overwrite the stored fact with the fact of ``raw``, or fail writing nothing."""
     bad = first_bad_event_date(raw)
     if bad is not None:
         raise ValueError(f"event_date is not a YYYYMMDD date: {bad!r}")
-    build_event_fact(raw, strict_dates=False).write.mode("overwrite").parquet(path)
+    write_snapshot(build_event_fact(raw, strict_dates=False), path)
 
 
 def build_event_time_fields(raw: DataFrame) -> DataFrame:
