@@ -4,14 +4,10 @@ Carry-forward is a prefix maximum. For each event and each column, the result
 is the value of the session's latest earlier-or-equal event where the column is
 non-null, ties to the greatest value: the maximum of ``struct(ts, value)`` over
 the session's rows with ``ts <=`` the event's. Because a maximum is associative,
-the scan splits into independent pieces: a session is cut into time buckets,
-each bucket is scanned on its own, and each bucket then takes the maximum of
-all earlier buckets of its session as a carry-in.
-
-That keeps a huge session (a crawler whose events carry no session id forms one
-session over all history) from landing in a single window task: the heaviest
-window partition is one session-bucket, and the carry table holds one small row
-per session-bucket.
+the scan splits into independent pieces: a session too long for one task is cut
+into stretches of time (``segments``), each is scanned on its own, and each then
+takes the maximum of all earlier stretches of its session as a carry-in. The carry
+table holds one small row per stretch, or per session of ordinary length.
 """
 
 from __future__ import annotations
@@ -21,11 +17,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickfold.operators.segments import SEGMENT, SEGMENT_ROWS, with_segments
 from clickfold.sources.storage import materialize
 
-DEFAULT_BUCKET_MICROS = 3_600_000_000
-SEGMENT = "_segment"
-
 
 def _candidate(order_cols: Sequence[str], value: str) -> Column:
     ordered = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)]
@@ -41,7 +35,7 @@ def carry_forward(
     columns: Mapping[str, str],
     session_keys: Sequence[str] = ("user_pseudo_id", "session_id"),
     order_col: str | Sequence[str] = "event_timestamp",
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    segment_rows: int = SEGMENT_ROWS,
     visitor_attrs: DataFrame | None = None,
     materialize_input: bool = True,
 ) -> DataFrame:
@@ -50,37 +44,34 @@ def carry_forward(
 
     ``columns`` maps output name to source column. Null session keys match each
     other. Values never flow backwards. ``visitor_attrs``, keyed by the first
-    session key, is attached through the per-bucket table so that per-visitor
+    session key, is attached through the carry table so that per-visitor
     attributes reach every event without another shuffle of the events.
 
     ``order_col`` may list several columns; rows equal on all of them see each
-    other's values. Buckets are cut on the first, an epoch-microsecond column.
+    other's values. The first is an epoch-microsecond column. A session with more than
+    ``segment_rows`` events is scanned in parts.
 
-    The input feeds two branches (the in-bucket scan and the per-bucket
-    table), so it is written once first unless ``materialize_input`` is False
+    The input feeds several branches, so it is written once first unless ``materialize_input`` is False
     because the caller already did.
     """
     if materialize_input:
         events = materialize(events, "carry-input")
     keys = list(session_keys)
     order = _order_list(order_col)
-    bucket = F.floor(F.col(order[0]) / F.lit(bucket_micros)).cast("long")
-    seg = events.withColumn(
-        SEGMENT, F.struct(*[F.col(k) for k in keys], bucket.alias("bucket"))
-    )
+    seg = with_segments(events, keys, order[0], segment_rows)
     outs = list(columns)
     cands = {out: _candidate(order, src) for out, src in columns.items()}
 
-    in_bucket = Window.partitionBy(SEGMENT).orderBy(*order).rangeBetween(
+    in_stretch = Window.partitionBy(SEGMENT).orderBy(*order).rangeBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     running = seg.select(
-        "*", *[F.max(cands[o]).over(in_bucket).alias(f"_run_{o}") for o in outs]
+        "*", *[F.max(cands[o]).over(in_stretch).alias(f"_run_{o}") for o in outs]
     )
 
     blocks = seg.groupBy(SEGMENT).agg(*[F.max(cands[o]).alias(f"_blk_{o}") for o in outs])
     earlier = Window.partitionBy(*[F.col(SEGMENT)[k] for k in keys]).orderBy(
-        F.col(SEGMENT)["bucket"]
+        F.col(SEGMENT)["stretch"]
     ).rowsBetween(Window.unboundedPreceding, -1)
     carry = blocks.select(
         SEGMENT, *[F.max(f"_blk_{o}").over(earlier).alias(f"_carry_{o}") for o in outs]

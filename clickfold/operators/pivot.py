@@ -48,14 +48,16 @@ def _slot_value(entry: Column, slot: str) -> Column:
 
 
 def param_value(params: Column, spec: ParamSpec) -> Column:
-    """Greatest non-null value of one slot among entries whose key equals spec.key.
+    """Greatest non-null value of one slot among entries with one of the spec's keys.
 
     One pass over the array: entries with another key map to null, which
     ``array_max`` skips.
     """
-    return F.array_max(
-        F.transform(params, lambda p: F.when(p["key"] == F.lit(spec.key), _slot_value(p, spec.slot)))
-    )
+
+    def listed(key: Column) -> Column:
+        return F.array_contains(spec.keys_from, key) if spec.keys_from else key == F.lit(spec.key)
+
+    return F.array_max(F.transform(params, lambda p: F.when(listed(p["key"]), _slot_value(p, spec.slot))))
 
 
 def grain_columns() -> list[Column]:
@@ -67,17 +69,21 @@ def grain_columns() -> list[Column]:
     )
 
 
-def pivot_params(raw: DataFrame, params: Sequence[ParamSpec] = FACT_PARAMS) -> DataFrame:
+def pivot_params(
+    raw: DataFrame, params: Sequence[ParamSpec] = FACT_PARAMS, apart: Sequence[str] = ()
+) -> DataFrame:
     """One row per distinct grain, with one column per parameter spec.
 
     Null grain values group together. Events without any of the keys still give
-    a row with null parameter columns.
+    a row with null parameter columns. Rows that differ in a column of ``apart``
+    never merge.
     """
     per_row = raw.select(
+        *apart,
         *grain_columns(),
         *[param_value(F.col("event_params"), spec).alias(spec.column) for spec in params],
     )
-    return per_row.groupBy(*GRAIN_COLUMNS).agg(
+    return per_row.groupBy(*apart, *GRAIN_COLUMNS).agg(
         *[F.max(spec.column).alias(spec.column) for spec in params]
     )
 

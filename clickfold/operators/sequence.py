@@ -2,9 +2,9 @@
 
 ``lag`` over a window partitioned by a group needs the whole group in one task,
 which fails for a group holding a large share of all rows (a crawler's session,
-the biggest client company). Here each group is cut into time buckets: ``lag``
-runs inside each bucket, and the first row of a bucket takes the last row of
-the group's previous non-empty bucket from a table with one row per bucket.
+the biggest client company). Here such a group is cut into stretches of time
+(``segments``): ``lag`` runs inside each stretch, and its first row takes the last
+row of the group's previous stretch from a table with one row per stretch.
 """
 
 from __future__ import annotations
@@ -14,11 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickfold.operators.attribution import DEFAULT_BUCKET_MICROS
+from clickfold.operators.segments import SEGMENT, SEGMENT_ROWS, with_segments
 from clickfold.sources.storage import materialize
 
-BUCKET_KEY = "_bucket_key"
-
 
 def previous_row(
     df: DataFrame,
@@ -26,7 +24,7 @@ def previous_row(
     order_cols: Sequence[str],
     value_cols: Sequence[str],
     out: str = "prev",
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+    segment_rows: int = SEGMENT_ROWS,
     materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``out``: a struct of the previous row's ``order_cols`` and ``value_cols``.
@@ -42,17 +40,16 @@ def previous_row(
         df = materialize(df, "previous-input")
     group = list(group_cols)
     order = list(order_cols)
-    bucket = F.floor(F.col(order[0]) / F.lit(bucket_micros)).cast("long")
-    keyed = df.withColumn(BUCKET_KEY, F.struct(*[F.col(g) for g in group], bucket.alias("bucket")))
+    keyed = with_segments(df, group, order[0], segment_rows)
     row = F.struct(*[F.col(c).alias(c) for c in order + list(value_cols)])
-    in_bucket = Window.partitionBy(BUCKET_KEY).orderBy(*order)
-    lagged = keyed.withColumn("_row", row).withColumn("_lag", F.lag("_row").over(in_bucket))
-    last_of_bucket = keyed.groupBy(BUCKET_KEY).agg(F.max(row).alias("_last"))
-    by_bucket = Window.partitionBy(*[F.col(BUCKET_KEY)[g] for g in group]).orderBy(
-        F.col(BUCKET_KEY)["bucket"]
+    in_stretch = Window.partitionBy(SEGMENT).orderBy(*order)
+    lagged = keyed.withColumn("_row", row).withColumn("_lag", F.lag("_row").over(in_stretch))
+    last_of_stretch = keyed.groupBy(SEGMENT).agg(F.max(row).alias("_last"))
+    by_stretch = Window.partitionBy(*[F.col(SEGMENT)[g] for g in group]).orderBy(
+        F.col(SEGMENT)["stretch"]
     )
-    carry = last_of_bucket.select(BUCKET_KEY, F.lag("_last").over(by_bucket).alias("_carry"))
-    joined = lagged.join(carry, BUCKET_KEY, "left")
+    carry = last_of_stretch.select(SEGMENT, F.lag("_last").over(by_stretch).alias("_carry"))
+    joined = lagged.join(carry, SEGMENT, "left")
     return joined.select(
         *df.columns, F.coalesce(F.col("_lag"), F.col("_carry")).alias(out)
     )

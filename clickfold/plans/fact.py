@@ -4,9 +4,9 @@ raw rows -> pivot_params (one row per event) -> carry traffic forward within
 sessions and attach each visitor's greatest login id -> URL parts, dates and
 hashed dimension keys -> 30 fact columns.
 
-Shuffles over event rows: one for the grain grouping and one for the bucketed
-session window; the per-visitor login and the per-bucket carry-ins travel in
-a table of one row per session-bucket that joins back without moving events.
+Shuffles over event rows: one for the grain grouping and one for the session
+window; the per-visitor login and what earlier parts of a long session carry in
+travel in a table of one row per session that joins back without moving events.
 """
 
 from __future__ import annotations
@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 
 from clickfold.functions import dates, urls
 from clickfold.operators import keys
-from clickfold.operators.attribution import (
-    DEFAULT_BUCKET_MICROS,
-    carry_forward,
-    greatest_per_key,
-    stitch_identity,
-)
+from clickfold.operators.attribution import carry_forward, greatest_per_key, stitch_identity
 from clickfold.operators.flatten import flatten_events
 from clickfold.operators.pivot import pivot_flat_params, pivot_params
 from clickfold.schemas import (
@@ -41,11 +36,9 @@ TRAFFIC_FILL = {
 }
 
 
-def build_session_attribution(
-    events: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MICROS
-) -> DataFrame:
+def build_session_attribution(events: DataFrame) -> DataFrame:
     """Pivoted events with source_final, medium_final and campaign_final."""
-    return carry_forward(events, TRAFFIC_FILL, bucket_micros=bucket_micros)
+    return carry_forward(events, TRAFFIC_FILL)
 
 
 def url_part_columns(page_location: str = "page_location") -> list:
@@ -77,48 +70,43 @@ def key_columns(
     ]
 
 
-def build_event_fact(
-    raw: DataFrame, strict_dates: bool = True, bucket_micros: int = DEFAULT_BUCKET_MICROS
-) -> DataFrame:
+def build_event_fact(raw: DataFrame, strict_dates: bool = True) -> DataFrame:
     """The 30-column event fact over the given raw rows.
 
     With ``strict_dates`` an event_date that is not a real YYYYMMDD date fails
     the job; writers validate before they overwrite anything.
     """
-    return build_event_fact_from_events(
-        pivot_params(raw, FACT_PARAMS), strict_dates=strict_dates, bucket_micros=bucket_micros
-    )
+    return build_event_fact_from_events(pivot_params(raw, FACT_PARAMS), strict_dates=strict_dates)
 
 
-def build_event_fact_from_flat(
-    flat: DataFrame, strict_dates: bool = True, bucket_micros: int = DEFAULT_BUCKET_MICROS
-) -> DataFrame:
+def build_event_fact_from_flat(flat: DataFrame, strict_dates: bool = True) -> DataFrame:
     """The event fact over stored flat-event rows."""
-    return build_event_fact_from_events(
-        pivot_flat_params(flat, FACT_PARAMS), strict_dates=strict_dates, bucket_micros=bucket_micros
-    )
+    return build_event_fact_from_events(pivot_flat_params(flat, FACT_PARAMS), strict_dates=strict_dates)
 
 
 def build_event_fact_from_events(
     events: DataFrame,
     strict_dates: bool = True,
-    bucket_micros: int = DEFAULT_BUCKET_MICROS,
     extra_columns: tuple[str, ...] = (),
+    visitor_key: str = "user_pseudo_id",
 ) -> DataFrame:
     """The event fact over pivoted events (one row per grain).
 
     ``extra_columns`` keeps further event columns (such as session_id) after
     the 30 fact columns, for reports that need them next to the fact.
 
-    The events are written once, since three branches read them: the login
-    lookup, the in-bucket scan and the per-bucket table.
+    ``visitor_key`` tells visitors apart: traffic and logins never pass from one to
+    another.
+
+    The events are written once, since several branches read them: the login
+    lookup, the session scan and the table of what earlier parts carry in.
     """
     events = materialize(events, "events")
-    logins = greatest_per_key(events, "user_id_param", "user_pseudo_id", "user_id")
+    logins = greatest_per_key(events, "user_id_param", visitor_key, "user_id")
     filled = carry_forward(
         events,
         TRAFFIC_FILL,
-        bucket_micros=bucket_micros,
+        session_keys=(visitor_key, "session_id"),
         visitor_attrs=logins,
         materialize_input=False,
     )

@@ -180,12 +180,14 @@ class ParamSpec:
     """One pivoted parameter: output column, parameter key and value slot.
 
     slot is "string", "int" or "double"; "session" reads the integer slot and
-    falls back to the string slot parsed as a plain base-10 integer.
+    falls back to the string slot parsed as a plain base-10 integer. With
+    ``keys_from``, the keys come from that array column of each row instead.
     """
 
     column: str
     key: str
     slot: str = "string"
+    keys_from: str | None = None
 
 
 # The nine parameters the event fact reads, with the keys the site sends.

@@ -1,4 +1,4 @@
-"""Bucketed scans and the two pivot paths against brute force."""
+"""Scans in parts and the two pivot paths against brute force."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickfold.operators.attribution import carry_forward
-from clickfold.operators.pivot import pivot_params
+from clickfold.operators.flatten import flatten_events
+from clickfold.operators.pivot import pivot_flat_params, pivot_params
+from clickfold.operators.segments import with_segments
 from clickfold.operators.sequence import previous_row
 from clickfold.sources.tables import read_web_events
 from sql_compare import canonical
@@ -34,19 +36,19 @@ def brute_carry(rows):
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(ROW, min_size=1, max_size=30))
-def test_carry_forward_small_buckets(spark, rows):
+def test_carry_forward_in_small_parts(spark, rows):
     df = spark.createDataFrame(rows, "user_pseudo_id string, session_id long, event_timestamp long, src string")
-    got = carry_forward(df, {"out": "src"}, bucket_micros=5, materialize_input=False)
+    got = carry_forward(df, {"out": "src"}, segment_rows=2, materialize_input=False)
     assert canonical(tuple(r) for r in got.collect()) == brute_carry(rows)
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(ROW, min_size=1, max_size=30))
-def test_previous_row_small_buckets(spark, rows):
+def test_previous_row_in_small_parts(spark, rows):
     df = spark.createDataFrame(rows, "user_pseudo_id string, session_id long, event_timestamp long, src string")
     df = df.where(F.col("src").isNotNull())
     got = previous_row(df, ["user_pseudo_id", "session_id"], ["event_timestamp", "src"], [], out="prev",
-                       bucket_micros=5, materialize_input=False)
+                       segment_rows=2, materialize_input=False)
     expected = []
     kept = [r for r in rows if r[3] is not None]
     for v, s, t, val in kept:
@@ -60,11 +62,21 @@ def test_previous_row_small_buckets(spark, rows):
     )
 
 
-def test_pivot_wide_and_narrow_paths_agree(spark, sample_dir):
-    raw = read_web_events(spark, sample_dir)
-    narrow = pivot_params(raw)
-    wide = pivot_params(raw.repartition(spark.sparkContext.defaultParallelism * 2))
-    assert canonical(tuple(r) for r in narrow.collect()) == canonical(tuple(r) for r in wide.collect())
+def test_pivot_of_raw_and_of_flat_rows_agree(spark, odd_dir):
+    raw = read_web_events(spark, odd_dir)
+    flat = pivot_flat_params(flatten_events(raw))
+    assert canonical(tuple(r) for r in pivot_params(raw).collect()) == canonical(tuple(r) for r in flat.collect())
+
+
+def test_no_part_of_a_long_group_is_longer_than_allowed(spark):
+    # One group with a steady flow, a burst within a second, and many rows at one instant.
+    steady, burst = F.col("id") * 700_000_000, 5_000_000_000 + F.col("id") * 10
+    times = spark.range(400).select(steady.alias("t")).union(spark.range(600).select(burst))
+    rows = times.withColumn("g", F.lit("long")).union(spark.range(40).select(F.lit(7), F.lit(None)))
+    parts = with_segments(rows, ["g"], "t", most_rows=50)
+    sizes = {(r["_segment"].g, r["_segment"].stretch): r["count"] for r in parts.groupBy("_segment").count().collect()}
+    assert sizes.pop((None, 0)) == 40
+    assert sum(sizes.values()) == 1000 and max(sizes.values()) <= 50
 
 
 def test_exact_repeats_by_fingerprint(spark, odd_dir):
