@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clickfold.plans import companies, dimensions, fact, raw_quality, reports, sessions, summaries
+from clickfold.plans import companies, dimensions, fact, raw_quality, related, reports, revenue, sessions, summaries
 from sql_compare import compare
 
 CASES = {
@@ -26,6 +26,8 @@ CASES = {
     "new_vs_returning_visitors": (reports.new_vs_returning_visitors, reports.NEW_VS_RETURNING_VISITORS_SQL),
     "rolling_active_visitors": (reports.rolling_active_visitors, reports.ROLLING_ACTIVE_VISITORS_SQL),
     "visitor_retention_cohorts": (reports.visitor_retention_cohorts, reports.VISITOR_RETENTION_COHORTS_SQL),
+    "revenue_attribution": (revenue.revenue_attribution, revenue.REVENUE_ATTRIBUTION_SQL),
+    "related_pages": (related.related_pages, related.RELATED_PAGES_SQL),
     "session_summary": (sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
     "landing_page_performance": (sessions.landing_page_performance, sessions.LANDING_PAGE_PERFORMANCE_SQL),
     "event_funnel": (sessions.event_funnel, sessions.EVENT_FUNNEL_SQL),
