@@ -48,8 +48,9 @@ def _encode_words(model: str, words: set[bytes]) -> dict[bytes, bytes]:
     if len(_cache) + len(new) > CACHED_WORDS:
         _cache.clear()
         new = list(words)
-    # Case does not matter to the tokenizer, and it parts a comma or full stop from a letter before it.
-    plain = [w.lower() for w in new]
+    # Case does not matter to the tokenizer but in the names of its special tokens, and it parts a
+    # comma or full stop from a letter before it.
+    plain = [w if b"<|" in w else w.lower() for w in new]
     stems = [w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in plain]
     missing = list({w for w in (*stems, b",", b".") if w not in _cache})
     for i in range(0, len(missing), 10_000):

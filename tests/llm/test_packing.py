@@ -36,6 +36,7 @@ def test_plan_places_every_length_once(counts):
 def test_tokens_round_trip(spark):
     # Made-up words with capitals, signs and marks that the tokenizer treats in different ways.
     odd = ["It's FINE, e.g. this... x., a.b., Don't! 12,5. Σίσυφος, naïve. été.", "'s, 're. ,, .", "…,  ½. ǅ."]
+    odd += ["<|ENDOFTEXT|> <|endoftext|>, A<|EndOfText|>. x<|startoftext|>Y"]
     rows = rows_of(made_up_texts() + odd)
     got = pack_documents(documents(spark, rows), FILE, capacity=64).collect()
     tokenizer, used = Tokenizer.from_file(FILE), {}
