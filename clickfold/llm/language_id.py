@@ -92,7 +92,7 @@ class Model:
         begins, counts = words.bounds[:-1][order], counts[order]
         alive = np.searchsorted(-counts, -np.arange(counts.max(initial=0)), "left")
         value = np.zeros((len(order), len(self.names)), np.float32)
-        leader = np.zeros(len(scores), np.int8)
+        leader = np.zeros(len(scores), np.int16)
         stays = np.zeros(scores.shape, bool)
         for t, n in enumerate(alive.tolist()):
             at, now = begins[:n] + t, value[:n]
@@ -100,7 +100,7 @@ class Model:
             switched = now.max(1, keepdims=True) - SWITCH
             stays[at] = now >= switched
             value[:n] = np.maximum(now, switched) + scores[at]
-        label = np.zeros(len(scores), np.int8)
+        label = np.zeros(len(scores), np.int16)
         state = value.argmax(1)
         for t in range(len(alive) - 1, -1, -1):
             at, own = begins[: alive[t]] + t, state[: alive[t]]
