@@ -5,14 +5,17 @@ words are max-pooled over the whole text and feed a logistic output. Since a
 filter is linear, each trained model is folded into one table of filter
 responses per word and place, and scoring adds up rows of these tables.
 
-The threshold is calibrated for each language on all labelled texts that were not
-trained on. A language with fewer than ``LEAST_LABELS`` of them for either label
-gets the threshold of all languages together. The language of a text is guessed from its own words, never from a
-column. Scores are shifted so that the calibrated threshold is always 0.7.
-
-Null texts, and texts without a word that training knows, score 0.
-Labels of null count as no label. An empty table gives an empty result; without
-labels of both kinds every text scores 0.
+Texts are read once to score them. The training sample is chosen by id, and labels meet
+scores, never texts. The threshold is calibrated for each language on all labelled texts
+that were not trained on, and drawn towards that of all languages together the fewer
+there are. The language of a text is guessed from its own words, never from a column.
+Scores are shifted so that the calibrated threshold is always 0.7.
+
+Null texts, and texts without a word that training knows, score 0. Labels of null, and
+labels without a text, count as no label; of several for one id the greatest counts.
+Rows that repeat an id are scored each, and so are rows without one. An empty table
+gives an empty result; without labels of both kinds every text scores 0. Other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.llm.words import word_blocks
+from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
 SLOT_BITS = 22
@@ -36,11 +40,12 @@ DIMENSIONS = 12
 EPOCHS = 12
 BATCH = 64
 THRESHOLD = 0.7
-# Training reads at most this many labelled texts, those with the smallest hash of their text.
+# Training reads at most this many labelled texts, those with the smallest hash of their id.
 TRAINING_TEXTS = 6000
 # One labelled text in so many is never trained on.
 HELD_BACK = 4
-LEAST_LABELS = 20
+# The threshold of all languages weighs as much as this many labelled texts of a language.
+SHARED_WEIGHT = 20
 # Logits are counted in steps of this size to find thresholds.
 STEP = 1 / 256
 
@@ -57,7 +62,6 @@ class Model:
     output: np.ndarray
     output_bias: float
     word_languages: np.ndarray  # (rows, languages), log frequency
-    thresholds: np.ndarray
 
     def pooled(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Largest response of every filter in each text, at least 0."""
@@ -82,13 +86,6 @@ class Model:
         totals = np.concatenate([np.zeros((1, self.word_languages.shape[1])), self.word_languages[words].cumsum(0)])
         return (totals[bounds[1:]] - totals[bounds[:-1]]).argmax(1)
 
-    def scores(self, slots: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        words = self.index[slots]
-        above = self.logits(words, bounds) - self.thresholds[self.languages(words, bounds)]
-        known = np.concatenate([[0], np.cumsum(words > 0)])[bounds]
-        scores = 1 / (1 + np.exp(-np.clip(above + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
-        return np.where(np.diff(known) > 0, scores, 0.0)
-
 
 def _padded(words: np.ndarray, bounds: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All texts in a row with a gap after each, so that no filter spans two texts."""
@@ -110,8 +107,8 @@ def _calibrated(logits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> f
     return float((edges[widest] + edges[widest + 1]) / 2)
 
 
-def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, seed: int = 7) -> Model:
-    """Fit by Adam on the logistic loss; all thresholds are 0."""
+def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, seed: int = 7) -> Model | None:
+    """Fit by Adam on the logistic loss; None without learnable texts of both labels."""
     rng = np.random.default_rng(seed)
     kinds = max(1, int(languages.max(initial=-1)) + 1)
     spread = np.bincount(np.concatenate([*(np.unique(t) for t in texts), np.zeros(0, np.int64)]), minlength=1 << SLOT_BITS)
@@ -140,7 +137,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, se
 
     def folded() -> Model:
         responses = [np.einsum("bd,wdf->wbf", params[0], f).astype(np.float32) for f in params[1:-3]]
-        return Model(index, responses, params[-3], params[-2], float(params[-1][0]), word_languages, np.zeros(kinds))
+        return Model(index, responses, params[-3], params[-2], float(params[-1][0]), word_languages)
 
     def joined(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.concatenate([texts[i] for i in chosen] or [np.zeros(0, np.int64)]), np.concatenate(
@@ -149,7 +146,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, se
 
     learned = np.array([i for i in range(len(texts)) if len(texts[i])], np.int64)
     if len(set(labels[learned])) < 2:
-        return _silent(folded())
+        return None
     weight = np.where(labels == 1, (labels == 0).sum() / max(1, (labels == 1).sum()), 1.0) ** 0.5
     step = 0
     for _ in range(EPOCHS):
@@ -192,47 +189,9 @@ def train(texts: list[np.ndarray], labels: np.ndarray, languages: np.ndarray, se
     return folded()
 
 
-def _silent(model: Model) -> Model:
-    """The model without an opinion: every text scores 0."""
-    model.output, model.output_bias = np.zeros_like(model.output), -30.0
-    return model
-
-
-def _calibrate(model: Model, labelled: DataFrame) -> Model:
-    """Set the thresholds by all rows of (text, toxic)."""
-    shared = labelled.sparkSession.sparkContext.broadcast(model)
-    names = ["language", "toxic", "step"]
-
-    def score(batches):
-        for batch in batches:
-            for first, found, bounds in word_blocks(batch.column(0), letters_only=True):
-                words = shared.value.index[_slots(found)]
-                steps = np.rint(shared.value.logits(words, bounds) / STEP).astype(np.int64)
-                guessed = shared.value.languages(words, bounds)
-                filled = pa.array(np.diff(bounds) > 0)
-                labels = batch.column(1).slice(first, len(steps))
-                yield pa.RecordBatch.from_arrays([pa.array(guessed), labels, pa.array(steps)], names).filter(filled)
-
-    counts = labelled.select("text", "toxic").mapInArrow(score, "language long, toxic int, step long")
-    counts = counts.groupBy(*names).agg(F.count("*").alias("n")).toArrow()
-    language, labels, steps, n = (counts[name].to_numpy() for name in [*names, "n"])
-    if len(set(labels)) < 2:
-        return _silent(model)
-    model.thresholds[:] = _calibrated(steps * STEP, labels, n)
-    for k in range(len(model.thresholds)):
-        own = language == k
-        if min(n[own & (labels == label)].sum() for label in (0, 1)) >= LEAST_LABELS:
-            model.thresholds[k] = _calibrated(steps[own] * STEP, labels[own], n[own])
-    return model
-
-
-def fit_toxicity(labelled: DataFrame) -> Model:
-    """Train on at most TRAINING_TEXTS rows of (text, toxic, lang) and calibrate on all others."""
-    labelled = labelled.where("toxic in (0, 1)").select(
-        F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int"), F.col("lang").cast("string")
-    ).withColumn("place", F.xxhash64("text"))
-    held = F.pmod("place", F.lit(HELD_BACK)) == 0
-    chosen = labelled.where(~held).orderBy("place", "toxic", "lang").limit(TRAINING_TEXTS)
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> tuple[Model | None, int]:
+    """A model of (id, text, lang) rows and their (id, toxic, place) labels, and the last place trained on."""
+    chosen = labels.where(~_held_back()).orderBy("place", "id").limit(TRAINING_TEXTS)
 
     def encode(batches):
         for batch in batches:
@@ -242,50 +201,88 @@ def fit_toxicity(labelled: DataFrame) -> Model:
                 for i in range(len(bounds) - 1)
             ]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.list_(pa.int64())), *batch.columns[1:]], ["words", "toxic", "lang", "place"]
+                [pa.array(words, pa.list_(pa.int64())), *batch.columns[1:]], ["words", "lang", "toxic", "place"]
             )
 
-    found = chosen.mapInArrow(encode, "words array<long>, toxic int, lang string, place long").toArrow().combine_chunks()
+    texts = docs.join(F.broadcast(chosen), "id").select("text", F.col("lang").cast("string"), "toxic", "place")
+    encoded = texts.mapInArrow(encode, "words array<long>, lang string, toxic int, place long")
+    # The order settles what is trained on where rows repeat an id.
+    found = encoded.orderBy("place", "words").limit(TRAINING_TEXTS).toArrow().combine_chunks()
     names = sorted({x for x in found["lang"].to_pylist() if x is not None})
     languages = np.array([names.index(x) if x is not None else -1 for x in found["lang"].to_pylist()], np.int64)
-    texts = [x.values.to_numpy(zero_copy_only=False) for x in found["words"]]
-    model = train(texts, np.array(found["toxic"].to_pylist(), np.int64), languages)
-    last = max(found["place"].to_pylist(), default=0)
-    return _calibrate(model, labelled.where(held | (F.col("place") > last)))
+    words = [x.values.to_numpy(zero_copy_only=False) for x in found["words"]]
+    model = train(words, np.array(found["toxic"].to_pylist(), np.int64), languages)
+    return model, max(found["place"].to_pylist(), default=0)
+
 
+def _held_back() -> F.Column:
+    return F.pmod("place", F.lit(HELD_BACK)) == 0
 
-def toxicity_scores(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, after its other columns. From 0.7 a text counts as toxic."""
+
+def _responses(docs: DataFrame, model: Model) -> DataFrame:
+    """(id, language, step) of every row of (id, text): the logit in STEPs, null without a known word."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    column = docs.columns.index(text_col)
+    names = ["id", "language", "step"]
 
     def score(batches):
         for batch in batches:
-            scores = np.zeros(len(batch))
-            for first, words, bounds in word_blocks(batch.column(column), letters_only=True):
-                scores[first : first + len(bounds) - 1] = shared.value.scores(_slots(words), bounds)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(scores)], [*batch.schema.names, "toxicity"]
-            )
+            # A batch without rows has no blocks, and a block ends with a whole text.
+            for first, found, bounds in word_blocks(batch.column(1), letters_only=True):
+                words = shared.value.index[_slots(found)]
+                steps = np.rint(shared.value.logits(words, bounds) / STEP).astype(np.int64)
+                known = np.diff(np.concatenate([[0], np.cumsum(words > 0)])[bounds]) > 0
+                language = shared.value.languages(words, bounds)
+                keys = batch.column(0).slice(first, len(steps))
+                yield pa.RecordBatch.from_arrays([keys, pa.array(language), pa.array(steps, mask=~known)], names)
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, f"{kinds}, toxicity double")
+    id_kind = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "text").mapInArrow(score, f"id {id_kind}, language long, step long")
 
 
-def training_split(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled documents of the two thirds that may be learned from."""
-    known = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learn = docs.where(F.crc32(F.col("doc_id").cast("string")) % 3 != 1).select("doc_id", "text", "lang")
-    return learn.join(known, "doc_id")
+def language_thresholds(scored: DataFrame, languages: int) -> list[float]:
+    """The logit from which a text of each language counts as toxic, by (language, toxic, step) rows."""
+    names = ["language", "toxic", "step"]
+    counts = scored.where("step is not null").groupBy(*names).agg(F.count("*").alias("n")).toArrow()
+    language, labels, steps, n = (counts[name].to_numpy() for name in [*names, "n"])
+    if len(set(labels)) < 2:
+        return [float("inf")] * languages
+    everywhere, found = _calibrated(steps * STEP, labels, n), []
+    for k in range(languages):
+        own = language == k
+        weight = min(n[own & (labels == label)].sum() for label in (0, 1))
+        threshold = _calibrated(steps[own] * STEP, labels[own], n[own]) if weight else 0.0
+        found.append(float((weight * threshold + SHARED_WEIGHT * everywhere) / (weight + SHARED_WEIGHT)))
+    return found
+
+
+def toxicity_scores(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang"
+) -> DataFrame:
+    """id and ``toxicity``, from 0 to 1, of every document, learned from ``labels`` (id and toxic).
+
+    From 0.7 a text counts as toxic.
+    """
+    docs = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), F.col(lang_col).alias("lang"))
+    known = labels.where("toxic in (0, 1)").where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id"))
+    known = known.agg(F.max("toxic").cast("int").alias("toxic")).withColumn("place", F.xxhash64("id"))
+    model, last = fit_toxicity(docs, known)
+    if model is None:
+        return docs.select(F.col("id").alias(id_col), F.lit(0.0).alias("toxicity"))
+    responses = stored(_responses(docs, model), "toxicity")
+    unseen = known.where(_held_back() | (F.col("place") > last))
+    thresholds = language_thresholds(responses.join(unseen, "id"), model.word_languages.shape[1])
+    above = F.col("step") * STEP - F.get(F.array(*map(F.lit, thresholds)), F.col("language").cast("int"))
+    odds = F.exp(-above) * (1 - THRESHOLD) / THRESHOLD
+    return responses.select(F.col("id").alias(id_col), F.when(F.col("step").isNull(), 0.0).otherwise(1 / (1 + odds)).alias("toxicity"))
 
 
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document, by a model that never saw the held-out third."""
-    docs = read_table(spark, root, "documents")
-    model = fit_toxicity(training_split(docs, read_table(spark, root, "labels")))
-    return toxicity_scores(docs.select("doc_id", "text"), model).select(
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, root, "labels").where(~held_out)
+    return toxicity_scores(read_table(spark, root, "documents"), labels).select(
         "doc_id",
-        (F.crc32(F.col("doc_id").cast("string")) % 3 == 1).alias("held_out"),
+        held_out.alias("held_out"),
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"),
     )

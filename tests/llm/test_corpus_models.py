@@ -8,7 +8,7 @@ import pytest
 from clickfold.llm import toxicity
 from clickfold.llm.katz import score_texts, train
 from clickfold.llm.language_id import label_languages, learn_languages
-from clickfold.llm.toxicity import fit_toxicity, toxicity_scores
+from clickfold.llm.toxicity import language_thresholds, toxicity_scores
 from corpus import documents, made_up_texts, rows_of
 
 
@@ -69,6 +69,23 @@ def test_language_spans(spark):
     assert {r.lang_pred for r in label_languages(documents(spark, rows_of(texts)), nothing).collect()} == {"und"}
 
 
+def test_more_languages_than_a_byte_counts(spark):
+    # Made-up languages, each with a letter of its own.
+    letters = [chr(0x4E00 + 40 * k) for k in range(200)]
+    rows = [(x * 5, f"l{k:03}") for k, x in enumerate(letters)]
+    model = learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    got = label_languages(documents(spark, rows_of([x * 5 for x in letters])), model).collect()
+    assert {r.doc_id: r.lang_pred for r in got} == {k: f"l{k:03}" for k in range(200)}
+
+
+def labelled(spark, rows):
+    """Documents and labels from (text, toxic, lang); one more column carries the result's name."""
+    table = spark.createDataFrame(
+        [(i, *r, 1.0) for i, r in enumerate(rows)], "doc_id long, text string, toxic int, lang string, toxicity double"
+    )
+    return table.drop("toxic"), table.select("doc_id", "toxic")
+
+
 def test_toxic_words_are_learned(spark):
     rng = random.Random(5)
     rows = []
@@ -76,31 +93,29 @@ def test_toxic_words_are_learned(spark):
         words = sentence(rng, "xx", 40).split()
         if i % 4 == 0:
             words[rng.randrange(40)] = rng.choice(["Blurgh,", "blurgh", "snark!"])
-        rows.append((i, " ".join(words), int(i % 4 == 0), "xx"))
-    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int, lang string")
-    model = fit_toxicity(table.where("doc_id < 400"))
-    got = toxicity_scores(table, model).where("doc_id >= 400").collect()
-    right = sum((r.toxicity >= 0.7) == (r.toxic == 1) for r in got)
-    assert right >= 0.95 * len(got)
-    odd = toxicity_scores(documents(spark, [(1, None), (2, ""), (3, "a " * 50000)]), model).collect()
-    assert all(0 <= r.toxicity < 0.7 for r in odd)
-
-
-def test_every_language_has_its_own_threshold(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "TRAINING_TEXTS", 100)
-    rng = random.Random(8)
-    rows = []
-    for i in range(600):
-        lang = "xyz"[i % 3] * 2
-        words = sentence(rng, lang, 20).split()
-        if i % 4 == 0:
-            words[rng.randrange(20)] = "blurgh"
-        rows.append((" ".join(words), int(i % 4 == 0), lang))
-    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int, lang string"))
-    assert len(set(model.thresholds)) == 3
-
-
-@pytest.mark.parametrize("labels", [[], [("a", 1, None)], [(None, None, "xx")]])
-def test_no_usable_labels(spark, labels):
-    model = fit_toxicity(spark.createDataFrame(labels, "text string, toxic int, lang string"))
-    assert toxicity_scores(documents(spark, [(1, "a b"), (2, None)]), model).where("toxicity >= 0.7").count() == 0
+        rows.append((" ".join(words), int(i % 4 == 0), "xx"))
+    rows += [(None, None, None), ("", None, "xx"), ("a " * 50000, None, "xx")]
+    docs, labels = labelled(spark, rows)
+    got = {r.doc_id: r.toxicity for r in toxicity_scores(docs, labels.where("doc_id < 400")).collect()}
+    assert len(got) == len(rows)
+    right = sum((got[i] >= 0.7) == (rows[i][1] == 1) for i in range(400, 600))
+    assert right >= 190
+    assert all(0 <= got[i] < 0.7 for i in range(600, 603))
+
+
+def test_every_language_has_its_own_threshold(spark):
+    # Made-up logits in steps: toxic texts of each language begin at another height.
+    rows = [(k, int(step >= 1000 * k), step) for k in range(3) for step in range(-2500, 4500, 5)]
+    scored = spark.createDataFrame([*rows, (1, 1, None)], "language long, toxic int, step long")
+    found = language_thresholds(scored, 4)
+    everywhere = found[3]
+    for k in range(3):
+        own = (1000 * k - 2.5) * toxicity.STEP
+        assert min(own, everywhere) <= found[k] <= max(own, everywhere) and abs(found[k] - own) < 0.6
+    assert language_thresholds(scored.where("toxic = 0"), 1) == [math.inf]
+
+
+@pytest.mark.parametrize("rows", [[], [("a", 1, None)], [(None, None, "xx"), ("b", None, None)]])
+def test_no_usable_labels(spark, rows):
+    got = toxicity_scores(*labelled(spark, rows)).collect()
+    assert [r.toxicity for r in got] == [0.0] * len(rows)
