@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, tables folder) and returns the documents it keeps
 with their columns unchanged; the last returns where each document's tokens go.
 ``run`` stores every stage's result and gives the next stage the stored table.
+
+Every stage but the last decides by document id: rows that repeat an id go or stay
+together, and rows without an id stay. Null texts count as empty; each stage's operator
+says how it treats them, ties and repeated texts. Further columns pass through under
+any name, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,15 +19,16 @@ from clickfold.llm.decontamination import benchmark_matches
 from clickfold.llm.exact_dedup import exact_copies
 from clickfold.llm.ngram_join import ngram_jaccard_classes
 from clickfold.llm.packing import pack_corpus
-from clickfold.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_scores, training_split
+from clickfold.llm.toxicity import THRESHOLD, toxicity_scores
 from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents below the toxicity threshold."""
-    model = fit_toxicity(training_split(docs, read_table(spark, root, "labels")))
-    return toxicity_scores(docs, model).where(F.col("toxicity") < THRESHOLD).select(docs.columns)
+    scores = toxicity_scores(docs, read_table(spark, root, "labels"))
+    toxic = scores.where(F.col("toxicity") >= THRESHOLD).select("doc_id")
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
