@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickfold.sources.scratch import stored
@@ -77,10 +77,12 @@ def repeated_runs(docs: DataFrame, least_chars: int = 50) -> DataFrame:
 
     Longer repeats are given as several runs that overlap.
     """
-    texts = docs.where("id is not null").dropDuplicates(["id"]).select("id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.where("id is not null").select("id", F.coalesce("text", F.lit("")).alias("text"))
     lines = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    lines = stored(lines.select("id", "line", F.sha2(F.trim("text"), 256).alias("key")), "lines")
-    runs = stored(_shortest_runs(texts, least_chars), "shortest-runs")
+    # Half of a SHA-256 digest. Rows that repeat an id count once.
+    key = F.substring(F.unhex(F.sha2(F.trim("text"), 256)), 1, 16)
+    lines = stored(lines.select("id", "line", key.alias("key")).distinct(), "lines")
+    runs = stored(_shortest_runs(texts, least_chars).distinct(), "shortest-runs")
     longest = runs.agg(F.max("lines")).first()[0] or 0
     levels = [_named(lines, "key")]
     while 1 << len(levels) <= longest and levels[-1].limit(1).count():
@@ -112,21 +114,33 @@ def without_repeated_lines(
 ) -> DataFrame:
     """Per document: id, the text without later copies of repeated runs, ``n_lines`` and ``n_removed``."""
     docs = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    before = Window.partitionBy("id").orderBy("line", "end").rowsBetween(Window.unboundedPreceding, -1)
+    # What each run adds to the runs before it, so that the pieces of a document do not overlap.
     removed = (
         repeated_runs(docs, least_chars)
-        .select("id", F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("line"))
+        .select("id", "line", (F.col("line") + F.col("lines")).alias("end"))
+        .select("id", F.greatest("line", F.max("end").over(before)).alias("begin"), "end")
+        .where("end > begin")
         .groupBy("id")
-        .agg(F.collect_set("line").alias("removed"))
+        .agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("removed"))
     )
     lines = F.split("text", "\n")
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
+    gone = F.coalesce("removed", F.array().cast("array<struct<begin:int,end:int>>"))
+
+    def kept(piece: F.Column) -> F.Column:
+        """Lines from the end of one removed piece to the begin of the next."""
+        begin = F.coalesce(F.get("gone", piece - 1)["end"], F.lit(0))
+        end = F.coalesce(F.get("gone", piece)["begin"], F.size("lines"))
+        return F.slice("lines", begin + 1, end - begin)
+
     return (
         docs.join(stored(removed, "removed-lines"), "id", "left")
+        .select("id", lines.alias("lines"), gone.alias("gone"))
         .select(
             F.col("id").alias(id_col),
-            F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(gone, i)), "\n").alias(text_col),
-            F.size(lines).alias("n_lines"),
-            F.size(gone).alias("n_removed"),
+            F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("gone")), kept)), "\n").alias(text_col),
+            F.size("lines").alias("n_lines"),
+            F.aggregate("gone", F.lit(0), lambda n, piece: n + piece["end"] - piece["begin"]).alias("n_removed"),
         )
     )
 
