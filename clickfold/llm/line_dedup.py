@@ -133,8 +133,9 @@ def without_repeated_lines(
         end = F.coalesce(F.get("gone", piece)["begin"], F.size("lines"))
         return F.slice("lines", begin + 1, end - begin)
 
+    # Too large to broadcast on all but small tables, so it is always merged, at the same cost per document.
     return (
-        docs.join(stored(removed, "removed-lines"), "id", "left")
+        docs.join(stored(removed, "removed-lines").hint("merge"), "id", "left")
         .select("id", lines.alias("lines"), gone.alias("gone"))
         .select(
             F.col("id").alias(id_col),
