@@ -10,8 +10,9 @@ Texts are compared as UTF-8 with A-Z lower-cased and white space runs as one
 space. Items are taken in blocks of bounded size, each of which is broadcast and
 searched in all documents, so the item table may be of any size.
 
-Null and empty texts match nothing. Items shorter than q bytes are not searched:
-they occur anywhere. Equal items are each reported. Rows that repeat an id
+Items for which the edit budget could destroy every q-gram are searched by shorter ones.
+Items of fewer than ``LEAST_BYTES`` occur anywhere, so they match only texts that say
+nothing else. Null and empty texts and items match nothing. Equal items are each reported. Rows that repeat an id
 are searched each; rows with a null id are reported with it. Empty tables give
 an empty result, and other columns are ignored.
 """
@@ -30,10 +31,15 @@ from clickfold.llm.words import SPACES, byte_blocks
 from clickfold.sources.tables import read_table
 
 Q = 8
+# Short enough that one edit leaves a q-gram of 12 bytes whole.
+SHORT_Q = 6
+LEAST_BYTES = 8
 SPARE = 8
 EDITS_PER_BYTE = 1 / 12
 ITEM_BLOCK_BYTES = 1 << 21
 TABLE_BITS = 22
+# Hits of a text are counted in parts of about this many.
+HITS_AT_ONCE = 1 << 20
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -49,10 +55,15 @@ def _plain(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return data[at], at
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The eight bytes from every place, as one number each."""
-    data = np.ascontiguousarray(data)
-    return np.ndarray(max(0, len(data) - Q + 1), "<u8", data, strides=(1,))
+def _grams(data: np.ndarray, q: int) -> np.ndarray:
+    """The ``q`` bytes from every place, as one number each."""
+    padded = np.append(data, np.zeros(8 - q, np.uint8))
+    grams = np.ndarray(max(0, len(data) - q + 1), "<u8", padded, strides=(1,))
+    return grams & np.uint64((1 << 8 * q) - 1)
+
+
+def _edits(size: int) -> int:
+    return int(size * EDITS_PER_BYTE)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -60,20 +71,17 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Postings of the searched q-grams of a block of items."""
+    """Postings of the searched q-grams of a block of items, given in compared form."""
 
-    def __init__(self, items: list[tuple[int, str]]):
-        self.items = []
-        for key, text in items:
-            plain = _plain(np.frombuffer((text or "").encode(), np.uint8))[0].tobytes().strip(b" ")
-            if len(plain) >= Q:
-                self.items.append((key, np.frombuffer(plain, np.uint8)))
-        everything = [_grams(t) for _, t in self.items]
+    def __init__(self, items: list[tuple[int, bytes]], q: int):
+        self.q = q
+        self.items = [(key, np.frombuffer(plain, np.uint8)) for key, plain in items]
+        everything = [_grams(t, q) for _, t in self.items]
         values, times = np.unique(np.concatenate([*everything, np.zeros(0, "<u8")]), return_counts=True)
         grams, item, place = [], [], []
         self.need = np.zeros(len(self.items), np.int64)
         for i, own in enumerate(everything):
-            destroyed = Q * self.edits(i)
+            destroyed = q * self.edits(i)
             take = min(len(own), destroyed + SPARE)
             rare = np.argsort(times[np.searchsorted(values, own)], kind="stable")[:take]
             self.need[i] = max(1, take - destroyed)
@@ -91,26 +99,29 @@ class ItemIndex:
         self.width = 1 + max([self.edits(i) for i in range(len(self.items))], default=0)
 
     def edits(self, i: int) -> int:
-        return int(len(self.items[i][1]) * EDITS_PER_BYTE)
+        return _edits(len(self.items[i][1]))
 
     def candidates(self, text: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item, first diagonal) of bands with enough hits."""
-        grams = _grams(text)
+        grams = _grams(text, self.q)
         at = np.flatnonzero(self.table[_slot(grams)])
         found = np.searchsorted(self.grams, grams[at])
         right = found < len(self.grams)
         right[right] = self.grams[found[right]] == grams[at[right]]
         at, found = at[right], found[right]
         times = self.first[found + 1] - self.first[found]
-        if not len(at):
-            return
-        posting = np.repeat(self.first[found] - np.concatenate([[0], np.cumsum(times)[:-1]]), times)
-        posting = posting + np.arange(times.sum())
-        item = self.item[posting]
-        # Diagonals start at -(longest item); each falls in two bands of 2 x width.
-        band = (np.repeat(at, times) - self.place[posting] + (1 << 30)) // self.width
-        keys = (item << 40) + band
-        keys, hits = np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
+        keys, hits = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Repetitive texts hit repetitive items at every place.
+        parts = np.flatnonzero(np.diff(np.cumsum(times) // HITS_AT_ONCE, prepend=-1))
+        for a, b in zip(parts, [*parts[1:], len(at)]):
+            some = times[a:b]
+            posting = np.repeat(self.first[found[a:b]] - np.concatenate([[0], np.cumsum(some)[:-1]]), some)
+            posting = posting + np.arange(some.sum())
+            # Diagonals start at -(longest item); each falls in two bands of 2 x width.
+            band = (np.repeat(at[a:b], some) - self.place[posting] + (1 << 30)) // self.width
+            new = (self.item[posting] << 40) + band
+            keys, place = np.unique(np.concatenate([keys, new, new - 1]), return_inverse=True)
+            hits = np.bincount(place, np.concatenate([hits, np.ones(2 * len(new), np.int64)])).astype(np.int64)
         for key in keys[hits >= self.need[keys >> 40]].tolist():
             yield key >> 40, (key & ((1 << 40) - 1)) * self.width - (1 << 30)
 
@@ -140,6 +151,35 @@ class ItemIndex:
         return int(cost[k]), max(0, int(start[k])), min(len(text), low + k + len(own))
 
 
+class Block:
+    """A block of items: those to search by q-grams, and those too short for it by their text."""
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.whole: dict[bytes, list[int]] = {}
+        by_q: dict[int, list[tuple[int, bytes]]] = {}
+        for key, text in items:
+            plain = _plain(np.frombuffer((text or "").encode(), np.uint8))[0].tobytes().strip(b" ")
+            if len(plain) >= LEAST_BYTES:
+                spared = len(plain) - Q + 1 > Q * _edits(len(plain))
+                by_q.setdefault(Q if spared else SHORT_Q, []).append((key, plain))
+            elif plain:
+                self.whole.setdefault(plain, []).append(key)
+        self.indexes = [ItemIndex(found, q) for q, found in by_q.items()]
+
+    def matches(self, text: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(item, edits, start, end) of every item found in a text in compared form."""
+        if len(text) < LEAST_BYTES + 2:
+            for key in self.whole.get(text.tobytes().strip(b" "), ()):
+                yield key, 0, 0, len(text)
+        for index in self.indexes:
+            best = {}
+            for item, diagonal in index.candidates(text):
+                if best.get(item, (1,))[0] and (found := index.align(text, item, diagonal)):
+                    best[item] = min(found, best.get(item, found))
+            for item, found in best.items():
+                yield index.items[item][0], *found
+
+
 def _item_blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
     for row in items.toLocalIterator():
@@ -165,7 +205,7 @@ def benchmark_matches(
     id_kind, item_kind = (x.schema[0].dataType.simpleString() for x in (docs, items))
     item_type = to_arrow_type(items.schema[0].dataType)
 
-    def search(index):
+    def search(block):
         def run(batches):
             for batch in batches:
                 rows = []
@@ -173,14 +213,10 @@ def benchmark_matches(
                     for i in range(len(offsets) - 1):
                         raw = data[offsets[i] : offsets[i + 1]]
                         text, origin = _plain(raw)
-                        best = {}
-                        for item, diagonal in index.value.candidates(text):
-                            if best.get(item, (1,))[0] and (found := index.value.align(text, item, diagonal)):
-                                best[item] = min(found, best.get(item, found))
-                        for item, (edits, start, end) in best.items():
+                        for item, edits, start, end in block.value.matches(text):
                             chars = np.cumsum((raw & 0xC0) != 0x80)
                             a, b = (int(chars[origin[k]]) for k in (min(start, len(text) - 1), end - 1))
-                            rows.append((batch.column(0)[first + i].as_py(), index.value.items[item][0], edits, a - 1, b))
+                            rows.append((batch.column(0)[first + i].as_py(), item, edits, a - 1, b))
                 kinds = [batch.column(0).type, item_type, pa.int32(), pa.int32(), pa.int32()]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
@@ -189,9 +225,9 @@ def benchmark_matches(
 
     found = None
     for block in _item_blocks(items):
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex(block))
+        shared = docs.sparkSession.sparkContext.broadcast(Block(block))
         part = docs.mapInArrow(
-            search(index), f"id {id_kind}, item {item_kind}, edits int, start_char int, end_char int"
+            search(shared), f"id {id_kind}, item {item_kind}, edits int, start_char int, end_char int"
         )
         found = part if found is None else found.unionByName(part)
     return found.withColumnsRenamed({"id": id_col, "item": item_id_col})
