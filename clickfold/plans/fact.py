@@ -232,9 +232,8 @@ def stored_fact(spark: SparkSession, root: str, columns: tuple[str, ...] = ()) -
     """The event fact written once under the checkpoint folder and read back.
 
     For reports that read the fact in several branches, as the daily refresh
-    does with the fact it stores. Given ``columns``, only those are computed
-    and stored: Catalyst prunes every step of the fact they do not need (the
-    key hashing, the session window, the login lookup).
+    does with the fact it stores. Given ``columns``, only those are stored, and
+    Catalyst leaves out the key hashing they do not need, but not the joins.
     """
     fact = event_fact(spark, root)
     if columns:
