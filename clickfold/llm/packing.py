@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
-CACHED_WORDS = 2_000_000
+# Python workers keep these between tasks, at about 200 bytes each.
+CACHED_WORDS = 200_000
 _cache: dict[bytes, bytes] = {}
 _tokenizer: list = []
 
