@@ -46,6 +46,8 @@ TRAINING_TEXTS = 6000
 HELD_BACK = 4
 # The threshold of all languages weighs as much as this many labelled texts of a language.
 SHARED_WEIGHT = 20
+# Texts are scored in blocks of about this size; the filters' responses take some fifty times as much.
+SCORED_BYTES = 1 << 19
 # Logits are counted in steps of this size to find thresholds.
 STEP = 1 / 256
 
@@ -227,7 +229,7 @@ def _responses(docs: DataFrame, model: Model) -> DataFrame:
     def score(batches):
         for batch in batches:
             # A batch without rows has no blocks, and a block ends with a whole text.
-            for first, found, bounds in word_blocks(batch.column(1), letters_only=True):
+            for first, found, bounds in word_blocks(batch.column(1), letters_only=True, most=SCORED_BYTES):
                 words = shared.value.index[_slots(found)]
                 steps = np.rint(shared.value.logits(words, bounds) / STEP).astype(np.int64)
                 known = np.diff(np.concatenate([[0], np.cumsum(words > 0)])[bounds]) > 0

@@ -90,13 +90,13 @@ def hash_words(
 
 
 def word_blocks(
-    texts: pa.Array, letters_only: bool = False
+    texts: pa.Array, letters_only: bool = False, most: int = BLOCK_BYTES
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first text, word hashes, bounds): text first+i has the words bounds[i] to bounds[i+1].
 
     With ``letters_only``, punctuation separates words too.
     """
-    for first, data, offsets in byte_blocks(texts):
+    for first, data, offsets in byte_blocks(texts, most):
         yield first, *hash_words(data, offsets, letters_only)
 
 
