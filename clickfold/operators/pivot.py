@@ -25,6 +25,7 @@ from clickfold.schemas import (
 )
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
+BLANKS = r"[ \t\r\n]+"
 
 
 def parse_integer_text(text: Column) -> Column:
@@ -44,6 +45,8 @@ def _slot_value(entry: Column, slot: str) -> Column:
         return value["double_value"]
     if slot == "session":
         return F.coalesce(value["int_value"], parse_integer_text(value["string_value"]))
+    if slot == "folded":
+        return F.trim(F.regexp_replace(F.lower(value["string_value"]), BLANKS, " "))
     raise ValueError(f"unknown parameter slot {slot!r}")
 
 

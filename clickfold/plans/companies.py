@@ -43,13 +43,9 @@ def build_company_name_variants(fact: DataFrame) -> DataFrame:
     )
 
 
-def build_company_dimension_enriched(companies: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Tier, segment and account manager from the newest matching sheet row.
-
-    The sheet is reduced to one row per normalised name (greatest updated_at,
-    then row_id) before joining, so a company gains at most one match.
-    """
-    sheet = (
+def newest_profiles(profiles: DataFrame) -> DataFrame:
+    """The newest sheet row (greatest updated_at, then row_id) as ``_best`` for each normalised name."""
+    return (
         profiles.withColumn("_norm", normalize_name("company_name"))
         .where(F.col("_norm").isNotNull())
         .groupBy("_norm")
@@ -61,6 +57,15 @@ def build_company_dimension_enriched(companies: DataFrame, profiles: DataFrame)
             ).alias("_best")
         )
     )
+
+
+def build_company_dimension_enriched(companies: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Tier, segment and account manager from the newest matching sheet row.
+
+    The sheet is reduced to one row per normalised name before joining, so a
+    company gains at most one match.
+    """
+    sheet = newest_profiles(profiles)
     keyed = companies.withColumn("_norm", normalize_name("user_company"))
     joined = keyed.drop("customer_tier", "market_segment", "account_manager").join(
         sheet, "_norm", "left"

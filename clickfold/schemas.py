@@ -180,7 +180,8 @@ class ParamSpec:
     """One pivoted parameter: output column, parameter key and value slot.
 
     slot is "string", "int" or "double"; "session" reads the integer slot and
-    falls back to the string slot parsed as a plain base-10 integer. With
+    falls back to the string slot parsed as a plain base-10 integer; "folded" is the
+    string slot in lower case with single spaces and none at either end. With
     ``keys_from``, the keys come from that array column of each row instead.
     """
 
