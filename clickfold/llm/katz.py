@@ -25,13 +25,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from clickfold.llm.words import word_blocks
-from clickfold.sources.scratch import stored
+from clickfold.llm.words import mix, word_blocks
+from clickfold.sources.scratch import scratch_dir, scratch_scope, stored
 from clickfold.sources.tables import read_table
 
 DISCOUNTED = 5
 FREQUENT = 1 << 18
-FILTER_BITS = 27
 START, END = np.uint64(0x5EED_0000_0000_0001), np.uint64(0xE0D0_0000_0000_0003)
 
 
@@ -74,34 +73,17 @@ def _frequent(table: DataFrame, values: list[str]) -> tuple[np.ndarray, np.ndarr
     return keys[order], np.stack([found[v].to_numpy() for v in values], 1)[order].astype(np.float64)
 
 
-def key_filter(table: DataFrame) -> np.ndarray:
-    """A bit table of fixed size in which every key sets one bit."""
-    place = F.pmod("key", F.lit((1 << FILTER_BITS) - 39))
-    rows = (
-        table.select(place.alias("place"))
-        .groupBy(F.floor(F.col("place") / 32).alias("at"))
-        .agg(F.bit_or(F.pow(F.lit(2), F.col("place") % 32).cast("long")).alias("bits"))
-        .toArrow()
-    )
-    out = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    out[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    return out
-
-
-def may_hold(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """True for every key in the filter, and for a few others."""
-    place = keys % ((1 << FILTER_BITS) - 39)
-    return (bits[place >> 5] >> (place & 31).astype(np.uint32)) & 1 == 1
-
-
 def _looked_up(docs: DataFrame, table: DataFrame, values: list[str], pairs: bool) -> DataFrame:
-    """Per id: number of tokens, and the sums of the table's values over them; 0 where it has none."""
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((*_frequent(table, values), key_filter(table)))
+    """Per id: number of tokens, and the sums of the table's values over them; 0 where it has none.
+
+    A text gives one row with its number of tokens and the sums of its frequent ones, under any
+    key, and a row for each other token, which counts as no further token and meets the table.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent(table, values))
     names = ["id", "key", "tokens", *values]
 
     def look(batches):
-        keys, known, bits = shared.value
+        keys, known = shared.value
         for batch in batches:
             for first, words, bounds in word_blocks(batch.column(1)):
                 tokens, bounds = _tokens(words, bounds, pairs)
@@ -110,10 +92,11 @@ def _looked_up(docs: DataFrame, table: DataFrame, values: list[str], pairs: bool
                 hit = keys[at] == tokens
                 sums = np.add.reduceat(np.where(hit[:, None], known[at], 0.0), bounds[:-1])
                 ids = batch.column(0).slice(first, len(bounds) - 1)
+                spread = mix(np.arange(first, first + len(ids), dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.nulls(len(ids), pa.int64()), pa.array(np.diff(bounds)), *map(pa.array, sums.T.copy())], names
+                    [ids, pa.array(spread), pa.array(np.diff(bounds)), *map(pa.array, sums.T.copy())], names
                 )
-                rest = np.flatnonzero(~hit & may_hold(bits, tokens))
+                rest = np.flatnonzero(~hit)
                 text = np.searchsorted(bounds, rest, "right") - 1
                 for i in range(0, len(rest), 1 << 17):
                     part = slice(i, i + (1 << 17))
@@ -125,13 +108,10 @@ def _looked_up(docs: DataFrame, table: DataFrame, values: list[str], pairs: bool
 
     kind = docs.schema["id"].dataType.simpleString()
     rows = docs.mapInArrow(look, f"id {kind}, key long, tokens long, " + ", ".join(f"{v} double" for v in values))
-    rows = stored(rows, "lookups")
-    joined = rows.where("key is not null").select("id", "key", "tokens").join(table.select("key", *values), "key")
-    return (
-        rows.where("key is null").select("id", "tokens", *values)
-        .unionByName(joined.select("id", "tokens", *values))
-        .groupBy("id")
-        .agg(F.sum("tokens").alias("tokens"), *(F.sum(v).alias(v) for v in values))
+    found = table.select("key", *[F.col(v).alias(f"_{v}") for v in values])
+    return rows.join(found, "key", "left").groupBy("id").agg(
+        F.sum("tokens").alias("tokens"),
+        *(F.sum(F.when(F.col("tokens") > 0, F.col(v)).otherwise(F.coalesce(f"_{v}", F.lit(0.0)))).alias(v) for v in values),
     )
 
 
@@ -150,59 +130,58 @@ def discounts(spread: list[int]) -> list[float]:
 
 
 def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
-    """Tables of words (key, n, known, base, weight) and pairs (key, n, gain), and the totals."""
-    words = stored(_counts(texts, pairs=False), "word-counts")
-    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    scale = total + 0.1 * (kinds + 1)
-    seen = Observation()
-    spread = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
-    pairs = stored(_counts(texts, pairs=True).observe(seen, *spread), "pair-counts")
-    factors = discounts([seen.get.get(f"n{r}", 0) for r in range(1, DISCOUNTED + 2)])
-    kept = F.element_at(F.array(*map(F.lit, [*factors, 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
-
-    # One more than a first word's count, so that something is always left for other words.
-    # A pair holds the upper halves of its words' hashes.
-    code = F.shiftrightunsigned("key", 32)
-    by_code = stored(words.groupBy(code.alias("code")).agg(F.sum("n").alias("n")), "word-codes")
-    texts_seen = words.where(F.col("key") == int(END.view(np.int64))).select(
-        F.lit(int(START >> np.uint64(32))).cast("long").alias("code"), "n"
-    )
-    firsts = by_code.unionByName(texts_seen).select(F.col("code").alias("first"), F.col("n").alias("first_n"))
-    nexts = by_code.select(F.col("code").alias("next"), F.col("n").alias("next_n"))
-    # Counts take much less room than the shares made from them.
-    counted = stored(
-        pairs.select("key", "n", code.alias("first"), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("next"))
-        .join(firsts, "first")
-        .join(nexts, "next")
-        .select("key", "n", "first_n", "next_n"),
-        "pair-words",
-    )
-    shares = counted.select(
-        "key",
-        "n",
-        code.alias("first"),
-        ((F.col("next_n") + 0.1) / scale).alias("base"),
-        (kept * F.col("n") / (F.col("first_n") + 1)).alias("share"),
-    )
-    weights = stored(
-        shares.groupBy("first")
-        .agg(F.sum("share").alias("share"), F.sum("base").alias("base"))
-        .select("first", F.log10((1 - F.col("share")) / (1 - F.col("base"))).alias("weight")),
-        "weights",
-    )
-    gains = shares.join(weights, "first").select(
-        "key", "n", (F.log10("share") - F.log10("base") - F.col("weight")).alias("gain")
-    )
-    start = weights.where(F.col("first") == int(START >> np.uint64(32))).first()
-    table = words.join(weights, code == F.col("first"), "left").select(
-        "key",
-        "n",
-        F.lit(1.0).alias("known"),
-        F.log10((F.col("n") + 0.1) / 0.1).alias("base"),
-        F.coalesce("weight", F.lit(0.0)).alias("weight"),
-    )
+    """Tables of words (key, n, known, base, weight) and pairs (key, n, gain), and the totals.
+
+    Everything else that is stored on the way is deleted as soon as the next step has used it.
+    """
+    spark = texts.sparkSession
+    word_path, pair_path = scratch_dir(spark, "words"), scratch_dir(spark, "pairs")
+    with scratch_scope(spark):
+        words = stored(_counts(texts, pairs=False), "word-counts")
+        total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        scale = total + 0.1 * (kinds + 1)
+        # A pair holds the upper halves of its words' hashes.
+        code = F.shiftrightunsigned("key", 32)
+        nexts = words.groupBy(code.alias("next")).agg(F.sum("n").alias("next_n"))
+        counted_path = scratch_dir(spark, "pair-words")
+        with scratch_scope(spark):
+            seen = Observation()
+            spread = [F.count_if(F.col("n") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
+            pairs = stored(_counts(texts, pairs=True).observe(seen, *spread), "pair-counts")
+            factors = discounts([seen.get.get(f"n{r}", 0) for r in range(1, DISCOUNTED + 2)])
+            next_code = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("next")
+            pairs.select("key", "n", next_code).join(nexts, "next").select("key", "n", "next_n").write.parquet(counted_path)
+
+        kept = F.element_at(F.array(*map(F.lit, [*factors, 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+        shares = spark.read.parquet(counted_path).select(
+            "key",
+            "n",
+            code.alias("first"),
+            ((F.col("next_n") + 0.1) / scale).alias("base"),
+            (kept * F.col("n")).alias("kept"),
+        )
+        # Every word has a next token, so its pairs add up to its count. One more than that is
+        # shared out, so that something is always left for other words.
+        whole = F.sum("n") + 1
+        weights = stored(
+            shares.groupBy("first").agg(
+                whole.alias("whole"),
+                F.log10((1 - F.sum("kept") / whole) / (1 - F.sum("base"))).alias("weight"),
+            ),
+            "weights",
+        )
+        gain = F.log10(F.col("kept") / F.col("whole")) - F.log10("base") - F.col("weight")
+        shares.join(weights, "first").select("key", "n", gain.alias("gain")).write.parquet(pair_path)
+        start = weights.where(F.col("first") == int(START >> np.uint64(32))).first()
+        words.join(weights, code == F.col("first"), "left").select(
+            "key",
+            "n",
+            F.lit(1.0).alias("known"),
+            F.log10((F.col("n") + 0.1) / 0.1).alias("base"),
+            F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        ).write.parquet(word_path)
     totals = {"tokens": total, "unseen": math.log10(0.1 / scale), "start": start["weight"] if start else 0.0}
-    return stored(table, "words"), stored(gains, "pairs"), totals
+    return spark.read.parquet(word_path), spark.read.parquet(pair_path), totals
 
 
 def score_texts(

@@ -2,11 +2,12 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
 from clickfold.llm import toxicity
-from clickfold.llm.katz import score_texts, train
+from clickfold.llm.katz import discounts, score_texts, train
 from clickfold.llm.language_id import label_languages, learn_languages
 from clickfold.llm.toxicity import language_thresholds, toxicity_scores
 from corpus import documents, made_up_texts, rows_of
@@ -27,6 +28,40 @@ def test_pair_probabilities_sum_to_one(spark):
     assert all(math.isfinite(x) for x in [*score.values(), *base])
 
 
+def plain_katz(learned):
+    """p(word | previous word) by the model's definition; None stands for a text's start as ``previous``, its end as ``word``."""
+    texts = [[*(t or "").lower().split(), None] for t in learned]
+    words = Counter(w for t in texts for w in t)
+    pairs = Counter(pair for t in texts for pair in zip([None, *t], t))
+    factors = discounts([list(pairs.values()).count(r) for r in range(1, 7)])
+    scale = words.total() + 0.1 * (len(words) + 1)
+
+    def chance(previous, word):
+        base = lambda w: (words[w] + 0.1) / scale
+        followers = {w: n for (h, w), n in pairs.items() if h == previous}
+        if not followers:
+            return base(word)
+        share = {w: n * (factors[n - 1] if n <= 5 else 1) / (sum(followers.values()) + 1) for w, n in followers.items()}
+        left = (1 - sum(share.values())) / (1 - sum(map(base, followers)))
+        return share.get(word, left * base(word))
+
+    return chance, [*words, "unseen"]
+
+
+def test_scores_equal_the_plain_model(spark):
+    learned = ["a b a b a c", "A b c", "b a b", "c c a b", "a b a", None, "", "d a b c d a", "d d d d d d d d"]
+    chance, words = plain_katz(learned)
+    for previous in words:
+        assert math.isclose(sum(chance(previous, w) for w in words), 1)
+    asked = ["a b c", "d d a", "never seen", "", None, "c never b", " ".join("abcd" * 50)]
+    model = train(documents(spark, rows_of(learned)).select("text"))
+    got = {r.doc_id: r.score for r in score_texts(documents(spark, list(enumerate(asked))), model).collect()}
+    for i, text in enumerate(asked):
+        tokens = [*(text or "").split(), None]
+        want = sum(math.log10(chance(h, w)) for h, w in zip([None, *tokens], tokens))
+        assert math.isclose(got[i], want, rel_tol=1e-9), text
+
+
 def test_pairs_seen_once_count(spark):
     model = train(documents(spark, rows_of(["red kite", "blue boat", "old barn"])).select("text"))
     assert model[1].count() == 9
