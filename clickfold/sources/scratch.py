@@ -19,6 +19,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scopes = threading.local()
 
 
@@ -41,10 +42,25 @@ def scratch_dir(spark: SparkSession, label: str) -> str:
     return path
 
 
+def write_once(df: DataFrame, path: str) -> None:
+    """Write ``df``, which no later step computes again, and free its shuffle files right away.
+
+    Spark otherwise keeps them until the driver's memory happens to be collected, so a job of
+    many steps would hold the shuffles of all of them on disk.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLES, "false")
+    conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLES, before)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a scratch folder and read it back: one computation, no lineage."""
     path = scratch_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    write_once(df, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

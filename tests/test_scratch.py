@@ -2,7 +2,9 @@
 
 import pytest
 
-from clickfold.sources.scratch import scratch_scope, stored
+from pyspark.sql import functions as F
+
+from clickfold.sources.scratch import FREE_SHUFFLES, scratch_scope, stored
 from clickfold.sources.storage import table_exists
 
 
@@ -14,3 +16,10 @@ def test_scratch_folders_outlive_a_failure_only(spark):
         stored(spark.range(3), "copy")
         raise RuntimeError("the table could not be replaced")
     assert spark.read.parquet(made[0]).count() == 3
+
+
+def test_stored_rows_and_setting(spark):
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    counts = spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()
+    assert sorted(stored(counts, "counts").collect()) == sorted(counts.collect())
+    assert spark.conf.get(FREE_SHUFFLES, "false") == before
