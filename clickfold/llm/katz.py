@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickfold.llm.words import mix, word_blocks
-from clickfold.sources.scratch import scratch_dir, scratch_scope, stored
+from clickfold.sources.scratch import scratch_dir, scratch_scope, stored, write_once
 from clickfold.sources.tables import read_table
 
 DISCOUNTED = 5
@@ -150,7 +150,7 @@ def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
             pairs = stored(_counts(texts, pairs=True).observe(seen, *spread), "pair-counts")
             factors = discounts([seen.get.get(f"n{r}", 0) for r in range(1, DISCOUNTED + 2)])
             next_code = F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)).alias("next")
-            pairs.select("key", "n", next_code).join(nexts, "next").select("key", "n", "next_n").write.parquet(counted_path)
+            write_once(pairs.select("key", "n", next_code).join(nexts, "next").select("key", "n", "next_n"), counted_path)
 
         kept = F.element_at(F.array(*map(F.lit, [*factors, 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
         shares = spark.read.parquet(counted_path).select(
@@ -171,15 +171,16 @@ def train(texts: DataFrame) -> tuple[DataFrame, DataFrame, dict[str, float]]:
             "weights",
         )
         gain = F.log10(F.col("kept") / F.col("whole")) - F.log10("base") - F.col("weight")
-        shares.join(weights, "first").select("key", "n", gain.alias("gain")).write.parquet(pair_path)
+        write_once(shares.join(weights, "first").select("key", "n", gain.alias("gain")), pair_path)
         start = weights.where(F.col("first") == int(START >> np.uint64(32))).first()
-        words.join(weights, code == F.col("first"), "left").select(
+        table = words.join(weights, code == F.col("first"), "left").select(
             "key",
             "n",
             F.lit(1.0).alias("known"),
             F.log10((F.col("n") + 0.1) / 0.1).alias("base"),
             F.coalesce("weight", F.lit(0.0)).alias("weight"),
-        ).write.parquet(word_path)
+        )
+        write_once(table, word_path)
     totals = {"tokens": total, "unseen": math.log10(0.1 / scale), "start": start["weight"] if start else 0.0}
     return spark.read.parquet(word_path), spark.read.parquet(pair_path), totals
 
