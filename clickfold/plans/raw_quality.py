@@ -87,26 +87,34 @@ def row_problems(raw: DataFrame) -> dict[str, Column]:
     }
 
 
+def _unsigned_zeros(raw: DataFrame) -> DataFrame:
+    """``raw`` with 0.0 for -0.0, since the two are equal."""
+    return raw.withColumns(
+        {
+            "event_value_in_usd": F.col("event_value_in_usd") + 0.0,
+            "user_ltv": F.col("user_ltv").withField("revenue", F.col("user_ltv.revenue") + 0.0),
+            "event_params": F.transform(
+                "event_params", lambda p: p.withField("value.double_value", p["value"]["double_value"] + 0.0)
+            ),
+        }
+    )
+
+
+def _digest(columns: list) -> Column:
+    """16 bytes of the SHA-256 of all values, nulls told apart: equal for equal rows only."""
+    text = F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def exact_repeats_per_shard(raw: DataFrame) -> DataFrame:
     """Rows beyond the first of each group of identical raw rows, per shard.
 
-    Identical rows have identical 64-bit fingerprints, so only rows whose
-    fingerprint occurs more than once in their shard can be repeats: the
-    fingerprints are counted first (a few bytes per row cross the shuffle)
-    and only those candidate rows are then grouped on their full content,
-    which keeps the count exact whatever the hash collisions.
+    Rows are compared by digest, so a few bytes per row cross the shuffle,
+    however many rows repeat.
     """
-    cols = RAW_EVENT_SCHEMA.names
-    fingerprinted = raw.withColumn("_fp", F.xxhash64(*cols))
-    repeated = (
-        fingerprinted.groupBy("shard_date", "_fp")
-        .agg(_n().alias("_k"))
-        .where(F.col("_k") > 1)
-        .select("shard_date", "_fp")
-    )
-    candidates = fingerprinted.join(repeated, ["shard_date", "_fp"], "left_semi")
     return (
-        candidates.groupBy(*cols)
+        _unsigned_zeros(raw)
+        .groupBy("shard_date", _digest(RAW_EVENT_SCHEMA.names).alias("_row"))
         .agg(_n().alias("_copies"))
         .groupBy("shard_date")
         .agg(F.sum(F.col("_copies") - 1).cast("long").alias("exact_repeat"))

@@ -94,3 +94,28 @@ def test_exact_repeats_by_fingerprint(spark, odd_dir):
     }
     fast = {r[0]: r[1] for r in exact_repeats_per_shard(raw).collect()}
     assert {k: v for k, v in brute.items() if v} == {k: v for k, v in fast.items() if v}
+
+
+def test_repeats_are_compared_by_digest(spark, odd_dir):
+    from clickfold.plans.raw_quality import exact_repeats_per_shard
+
+    raw = read_web_events(spark, odd_dir)
+    for report in (exact_repeats_per_shard(raw),):
+        plan = report._jdf.queryExecution().optimizedPlan().toString()
+        groups = [line for line in plan.splitlines() if "Aggregate [" in line]
+        assert groups and not any("event_params" in line for line in groups)
+
+
+def test_repeats_tell_nulls_apart_and_zeros_alike(spark):
+    from clickfold.plans.raw_quality import build_duplicate_event_report
+    from clickfold.schemas import RAW_EVENT_SCHEMA
+
+    def row(city=None, region=None, value=0.0, param=0.0, key="k"):
+        blank = dict.fromkeys(RAW_EVENT_SCHEMA.names)
+        geo = {"city": city, "region": region}
+        params = [{"key": key, "value": {"double_value": param}}, {"key": None, "value": None}]
+        return blank | {"shard_date": "20260301", "geo": geo, "event_value_in_usd": value, "event_params": params}
+
+    rows = [row("x"), row(None, "x"), row(), row(value=-0.0), row(param=-0.0), row(key="null"), row(key=None)]
+    got = build_duplicate_event_report(spark.createDataFrame(rows, RAW_EVENT_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [("20260301", 7, 5, 2, 3, 2)]
