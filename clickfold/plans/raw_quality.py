@@ -216,25 +216,18 @@ def build_device_mix_daily(events: DataFrame) -> DataFrame:
 
 
 def build_duplicate_event_report(raw: DataFrame) -> DataFrame:
-    rows = raw.groupBy("shard_date").agg(_n().alias("rows"))
-    distinct_rows = (
-        rows.join(exact_repeats_per_shard(raw), "shard_date", "left")
-        .select(
-            "shard_date",
-            (F.col("rows") - F.coalesce(F.col("exact_repeat"), F.lit(0))).alias("distinct_rows"),
-        )
-        .drop("rows")
-    )
-    grain = (
-        raw.select("shard_date", *grain_columns())
-        .groupBy("shard_date", *GRAIN_COLUMNS)
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("shard_date")
-        .agg(_n().alias("grain_events"))
+    """Rows, distinct rows and distinct events of each shard, counted in one pass over digests."""
+    digests = _unsigned_zeros(raw).select(
+        "shard_date", _digest(grain_columns()).alias("_event"), _digest(RAW_EVENT_SCHEMA.names).alias("_row")
     )
     return (
-        rows.join(distinct_rows, "shard_date")
-        .join(grain, "shard_date")
+        digests.where(F.col("shard_date").isNotNull())
+        .groupBy("shard_date", "_event", "_row")
+        .agg(_n().alias("_copies"))
+        .groupBy("shard_date", "_event")
+        .agg(F.sum("_copies").alias("_rows"), _n().alias("_distinct"))
+        .groupBy("shard_date")
+        .agg(F.sum("_rows").alias("rows"), F.sum("_distinct").alias("distinct_rows"), _n().alias("grain_events"))
         .select(
             "shard_date",
             "rows",

@@ -97,10 +97,10 @@ def test_exact_repeats_by_fingerprint(spark, odd_dir):
 
 
 def test_repeats_are_compared_by_digest(spark, odd_dir):
-    from clickfold.plans.raw_quality import exact_repeats_per_shard
+    from clickfold.plans.raw_quality import build_duplicate_event_report, exact_repeats_per_shard
 
     raw = read_web_events(spark, odd_dir)
-    for report in (exact_repeats_per_shard(raw),):
+    for report in (exact_repeats_per_shard(raw), build_duplicate_event_report(raw)):
         plan = report._jdf.queryExecution().optimizedPlan().toString()
         groups = [line for line in plan.splitlines() if "Aggregate [" in line]
         assert groups and not any("event_params" in line for line in groups)
