@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickfold.functions import dates
-from clickfold.operators.flatten import flat_row_count, flatten_events
+from clickfold.operators.flatten import flat_row_count, flatten_events, in_day_order
 from clickfold.operators.pivot import parse_integer_text, pivot_params
 from clickfold.plans.fact import EVENTS_CTES_SQL, GRAIN_SQL, build_event_fact_from_events
 from clickfold.plans.summaries import (
@@ -176,7 +176,7 @@ def load_with_quarantine(raw: DataFrame, flat_table: str, quarantine_table: str)
     # One row per calendar day.
     days = tally.where((F.col("bad") == 0) | (F.col("bad") == F.col("rows"))).collect()
     valid, bad = build_quarantine(raw)
-    write_days(flatten_events(valid), flat_table)
+    write_days(flatten_events(in_day_order(valid)), flat_table)
     write_days(bad, quarantine_table, column="shard_date")
     for day in days:
         emptied, column = (flat_table, "run_date") if day["bad"] else (quarantine_table, "shard_date")

@@ -96,10 +96,28 @@ def test_exact_repeats_by_fingerprint(spark, odd_dir):
     assert {k: v for k, v in brute.items() if v} == {k: v for k, v in fast.items() if v}
 
 
-def test_repeats_are_compared_by_digest(spark, odd_dir):
+def made_up_events(spark, n=2000):
+    """Events of ten days with one parameter each; every tenth comes twice."""
+    from clickfold.schemas import RAW_EVENT_SCHEMA
+
+    blank = dict.fromkeys(RAW_EVENT_SCHEMA.names)
+    rows = [
+        blank
+        | {
+            "shard_date": f"202603{10 + i % 10}",
+            "event_timestamp": 1_000 * i,
+            "event_name": "page_view",
+            "event_params": [{"key": "source", "value": {"string_value": str(i % 7)}}],
+        }
+        for i in range(n)
+    ]
+    return spark.createDataFrame(rows + rows[::10], RAW_EVENT_SCHEMA)
+
+
+def test_repeats_are_compared_by_digest(spark):
     from clickfold.plans.raw_quality import build_duplicate_event_report, exact_repeats_per_shard
 
-    raw = read_web_events(spark, odd_dir)
+    raw = made_up_events(spark)
     for report in (exact_repeats_per_shard(raw), build_duplicate_event_report(raw)):
         plan = report._jdf.queryExecution().optimizedPlan().toString()
         groups = [line for line in plan.splitlines() if "Aggregate [" in line]
@@ -119,3 +137,15 @@ def test_repeats_tell_nulls_apart_and_zeros_alike(spark):
     rows = [row("x"), row(None, "x"), row(), row(value=-0.0), row(param=-0.0), row(key="null"), row(key=None)]
     got = build_duplicate_event_report(spark.createDataFrame(rows, RAW_EVENT_SCHEMA)).collect()
     assert [tuple(r) for r in got] == [("20260301", 7, 5, 2, 3, 2)]
+
+
+def test_flat_rows_are_sorted_in_parts_of_bounded_size(spark):
+    from clickfold.operators.flatten import in_day_order
+
+    raw = made_up_events(spark)
+    dealt = in_day_order(raw, 100)
+    assert canonical(tuple(r) for r in dealt.select("shard_date", "event_timestamp", "event_name").collect()) == canonical(
+        tuple(r) for r in raw.select("shard_date", "event_timestamp", "event_name").collect()
+    )
+    sizes = [r[0] for r in dealt.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(sizes) >= raw.count() // 200 and max(sizes) <= 400
