@@ -25,6 +25,8 @@ from clickfold.sources.tables import read_web_events
 # At most this many readers are counted by mask, each with more than MANY_PAGES pages.
 MASKED_READERS = 8
 MANY_PAGES = 1000
+# A task ranks about so many pairs of pages.
+TASK_PAIRS = 2_000_000
 
 
 def build_related_pages(
@@ -39,7 +41,7 @@ def build_related_pages(
         bit = F.when(F.col("reader") == reader, 1 << k).otherwise(bit)
     pages = materialize(
         reads.groupBy("page").agg(F.count(F.lit(1)).alias("readers"), F.bit_or(bit).alias("mask"))
-        .withColumn("id", F.monotonically_increasing_id()),
+        .orderBy("page").withColumn("id", F.monotonically_increasing_id()),
         "pages",
     )
 
@@ -64,18 +66,24 @@ def build_related_pages(
     meeting = masks.join(F.broadcast(first.select("mask", F.col("id").alias("b"))), F.col("own").bitwiseAND(F.col("mask")) != 0)
     by_mask = pages.join(meeting.drop("mask"), F.col("mask") == F.col("own")).select(F.col("id").alias("a"), "b", F.lit(0).alias("shared"))
 
-    pairs = both_ways.unionByName(by_mask.where("a != b")).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
-    left = pages.select(F.col("id").alias("a"), F.col("page").alias("page"), F.col("readers").alias("n"), F.col("mask").alias("m"))
-    right = pages.select(F.col("id").alias("b"), F.col("page").alias("related"), F.col("readers").alias("k"), F.col("mask").alias("l"))
+    pairs = materialize(
+        both_ways.unionByName(by_mask.where("a != b")).groupBy("a", "b").agg(F.sum("shared").alias("shared")), "pairs"
+    )
+    left = pages.select(F.col("id").alias("a"), F.col("readers").alias("n"), F.col("mask").alias("m"))
+    right = pages.select(F.col("id").alias("b"), F.col("readers").alias("k"), F.col("mask").alias("l"))
     counted = pairs.join(left, "a").join(right, "b").withColumn(
         "shared", F.col("shared") + F.bit_count(F.col("m").bitwiseAND(F.col("l")))
     )
     similarity = F.col("shared") / (F.col("n") + F.col("k") - F.col("shared"))
-    best = Window.partitionBy("page").orderBy(F.desc("similarity"), "related")
+    # Ids are in the order of the pages, so pairs are ranked by numbers alone, and only the first ones get their texts.
+    best = Window.partitionBy("a").orderBy(F.desc("similarity"), "b")
     return (
-        counted.withColumn("similarity", similarity)
+        counted.select("a", "b", "shared", similarity.alias("similarity"))
+        .repartition(max(1, -(-pairs.count() // TASK_PAIRS)), "a")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= keep)
+        .join(pages.select(F.col("id").alias("a"), "page"), "a")
+        .join(pages.select(F.col("id").alias("b"), F.col("page").alias("related")), "b")
         .select("page", "rank", "related", F.col("shared").cast("long").alias("shared"), "similarity")
     )
 

@@ -62,3 +62,10 @@ def test_revenue_adds_up_for_a_busy_visitor(spark):
     for segment_rows in (20, 10_000):
         got = {r.source: list(r)[1:] for r in build_revenue_attribution(visits, sold, segment_rows).collect()}
         assert {s: [pytest.approx(x) for x in v] for s, v in want.items()} == got
+
+
+def test_related_pages_are_ranked_without_their_texts(spark):
+    reads = spark.createDataFrame([("v", "/a"), ("v", "/b"), ("w", "/a")], "reader string, page string")
+    plan = build_related_pages(reads)._jdf.queryExecution().optimizedPlan().toString()
+    ranked = [line for line in plan.splitlines() if "Window [" in line]
+    assert ranked and not any("page" in line or "related" in line for line in ranked)
