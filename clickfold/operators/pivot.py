@@ -6,6 +6,10 @@ each raw row first reduces its own parameter array with higher-order functions
 (filter, transform, array_max), so the shuffle carries one row per raw row and
 the grouping only takes the greatest of per-row values. Greatest-of-greatest
 equals the greatest over the pooled entries, because max ignores nulls.
+
+The greatest text is found among sorted rows. Rows are therefore dealt out by event
+before they are grouped: a task then sorts its share of the events, and not all rows
+of the part of a file that it reads, which grows with the file.
 """
 
 from __future__ import annotations
@@ -86,7 +90,7 @@ def pivot_params(
         *grain_columns(),
         *[param_value(F.col("event_params"), spec).alias(spec.column) for spec in params],
     )
-    return per_row.groupBy(*apart, *GRAIN_COLUMNS).agg(
+    return per_row.repartition(*apart, *GRAIN_COLUMNS).groupBy(*apart, *GRAIN_COLUMNS).agg(
         *[F.max(spec.column).alias(spec.column) for spec in params]
     )
 
@@ -112,9 +116,10 @@ def pivot_flat_params(flat: DataFrame, params: Sequence[ParamSpec] = FACT_PARAMS
     Gives the same rows as pivoting the raw events the flat rows came from.
     """
     key = F.col("event_params_key")
-    return flat.groupBy(*GRAIN_COLUMNS).agg(
-        *[
-            F.max(F.when(key == F.lit(spec.key), _flat_slot_value(spec.slot))).alias(spec.column)
-            for spec in params
-        ]
+    per_row = flat.select(
+        *GRAIN_COLUMNS,
+        *[F.when(key == F.lit(spec.key), _flat_slot_value(spec.slot)).alias(spec.column) for spec in params],
+    )
+    return per_row.repartition(*GRAIN_COLUMNS).groupBy(*GRAIN_COLUMNS).agg(
+        *[F.max(spec.column).alias(spec.column) for spec in params]
     )

@@ -139,6 +139,15 @@ def test_repeats_tell_nulls_apart_and_zeros_alike(spark):
     assert [tuple(r) for r in got] == [("20260301", 7, 5, 2, 3, 2)]
 
 
+def test_rows_are_dealt_out_before_they_are_sorted(spark):
+    raw = made_up_events(spark)
+    for events in (pivot_params(raw), pivot_flat_params(flatten_events(raw))):
+        plan = events._jdf.queryExecution().sparkPlan().toString().splitlines()
+        dealt = next(i for i, line in enumerate(plan) if "Exchange" in line or "RepartitionBy" in line)
+        # Inputs stand below what reads them.
+        assert not any("Aggregate" in line for line in plan[dealt:])
+
+
 def test_flat_rows_are_sorted_in_parts_of_bounded_size(spark):
     from clickfold.operators.flatten import in_day_order
 
