@@ -63,3 +63,14 @@ def test_next_write_mends_a_cut_off_exchange(spark, tmp_path, renamed):
     with pytest.raises(PySparkException):
         storage.write_snapshot(spark.range(1).select(F.raise_error(F.lit("stop")).alias("id")), str(path))
     assert ids(spark, str(path)) == list(range(4 if renamed == 1 else 6))
+
+
+def test_partitions_are_written_without_sorting(spark, tmp_path):
+    spark.sql(f"CREATE TABLE numbers_by_day (id LONG, day STRING) USING parquet PARTITIONED BY (day) LOCATION '{tmp_path}/days'")
+    insert = "EXPLAIN INSERT INTO numbers_by_day SELECT id, cast(id % 3 AS string) FROM range(9)"
+    try:
+        with storage.unsorted_partitions(spark):
+            assert "Sort" not in spark.sql(insert).first()[0]
+        assert "Sort" in spark.sql(insert).first()[0]
+    finally:
+        spark.sql("DROP TABLE numbers_by_day")
