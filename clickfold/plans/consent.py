@@ -3,8 +3,8 @@
 A visitor refuses if the latest consent state they sent is ``No``. All their rows go, also
 those from before the refusal. Nothing of a visitor reaches other visitors' fact rows, so
 the fact only loses rows; the summaries and the company dimension are built anew from it.
-Only days that hold a refusing visitor are written again. Replaced files are deleted with
-the old rows, and so are the purge's own working tables.
+The flat table is replaced as a whole in one pass, however many days hold a refusing
+visitor. Replaced files are deleted with the old rows, and so are the purge's own working tables.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickfold.plans import refresh
 from clickfold.sources.scratch import scratch_scope
-from clickfold.sources.storage import materialize, read_flat_table, write_day, write_snapshot
+from clickfold.sources.storage import materialize, read_flat_table, write_snapshot
 
 TABLES = (refresh.FLAT, refresh.FACT, refresh.EVENT_SUMMARY, refresh.CONTENT_SUMMARY, refresh.COMPANIES)
 
@@ -43,12 +43,9 @@ def purge_refusing_visitors(spark: SparkSession, out: refresh.Tables) -> DataFra
     with scratch_scope(spark):
         flat = read_flat_table(spark, flat_table)
         refusing = materialize(refusing_visitors(flat), "refusing")
-        # One entry per day at most.
-        days = [r[0] for r in flat.join(refusing, "user_pseudo_id", "left_semi").select("run_date").distinct().collect()]
-        for day in days:
-            kept = flat.where(F.col("run_date") == day).join(refusing, "user_pseudo_id", "left_anti")
-            write_day(kept.select(*flat.columns), flat_table, day)
-        if days:
+        if refusing.limit(1).count():
+            kept = flat.join(refusing, "user_pseudo_id", "left_anti").select(*flat.columns)
+            write_snapshot(kept, flat_table, ["run_date"])
             fact = refresh.read_fact(spark, out)
             kept = fact.join(refusing, "user_pseudo_id", "left_anti").select(*fact.columns)
             write_snapshot(kept, refresh.table(out, refresh.FACT))
