@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickfold.operators.flatten import flatten_events
 from clickfold.schemas import FLAT_SCHEMA
+from clickfold.sources.storage import unsorted_partitions
 
 
 def start_flatten(
@@ -27,7 +28,8 @@ def start_flatten(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start(flat_table)
+    with unsorted_partitions(events.sparkSession):
+        return writer.start(flat_table)
 
 
 def read_flat_output(spark: SparkSession, flat_table: str) -> DataFrame:
