@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -27,9 +28,11 @@ from pyspark.sql import functions as F
 from clickfold.sources.scratch import stored
 from clickfold.sources.tables import read_table
 
-# Python workers keep these between tasks, at about 200 bytes each.
-CACHED_WORDS = 200_000
+# Words that a task remembers, at about 200 bytes each, and those that an idle Python worker keeps.
+CACHED_WORDS = 400_000
+KEPT_WORDS = 200_000
 _cache: dict[bytes, bytes] = {}
+_older: dict[bytes, bytes] = {}
 _tokenizer: list = []
 
 
@@ -37,7 +40,8 @@ def _encode_words(model: str, words: set[bytes]) -> dict[bytes, bytes]:
     """Token ids of words (little-endian, 32 bits), remembered by the Python worker.
 
     The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words one after another.
+    are those of its words one after another. When there are too many words, those
+    that have not come again since the last time are forgotten: most occur once.
     """
     if not _tokenizer or _tokenizer[0] != model:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -45,15 +49,22 @@ def _encode_words(model: str, words: set[bytes]) -> dict[bytes, bytes]:
 
         _tokenizer[:] = [model, Tokenizer.from_str(model)]
         _cache.clear()
+        _older.clear()
     new = [w for w in words if w not in _cache]
     if len(_cache) + len(new) > CACHED_WORDS:
+        _older.clear()
+        _older.update(_cache)
         _cache.clear()
         new = list(words)
+    _cache.update((w, _older[w]) for w in new if w in _older)
+    new = [w for w in new if w not in _cache]
     # Case does not matter to the tokenizer but in the names of its special tokens, and it parts a
     # comma or full stop from a letter before it.
     plain = [w if b"<|" in w else w.lower() for w in new]
     stems = [w[:-1] if w[-1:] in (b",", b".") and w[-2:-1].isalpha() else w for w in plain]
-    missing = list({w for w in (*stems, b",", b".") if w not in _cache})
+    parts = {w for w in (*stems, b",", b".") if w not in _cache}
+    _cache.update((w, _older[w]) for w in parts if w in _older)
+    missing = [w for w in parts if w not in _cache]
     for i in range(0, len(missing), 10_000):
         part = missing[i : i + 10_000]
         found = _tokenizer[1].encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
@@ -63,6 +74,20 @@ def _encode_words(model: str, words: set[bytes]) -> dict[bytes, bytes]:
     return _cache
 
 
+def _forget_words() -> None:
+    """Keep the words met first, since frequent ones come early."""
+    kept = dict(islice(_cache.items(), KEPT_WORDS))
+    _older.clear()
+    _cache.clear()
+    _cache.update(kept)
+
+
+def _words(text: str | None) -> list[bytes]:
+    """The words of a text, in lower case unless it may hold names of special tokens."""
+    data = (text or "").encode()
+    return (data if b"<|" in data else data.lower()).split()
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Pieces of every document with their rank among the task's pieces of that length."""
     model = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text())
@@ -74,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         for batch in batches:
             for i in range(0, len(batch), 256):
                 part = batch.slice(i, 256)
-                texts = [(t or "").encode().split() for t in part.column(1).to_pylist()]
+                texts = [_words(t) for t in part.column(1).to_pylist()]
                 ids = _encode_words(model.value, set().union(*texts))
                 rows = []
                 for key, words in zip(part.column(0).to_pylist(), texts, strict=True):
@@ -87,6 +112,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 columns = zip(*rows, strict=True) if rows else [[]] * len(names)
                 arrays = [pa.array(c, t) for c, t in zip(columns, [part.column(0).type, *kinds], strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names)
+        _forget_words()
 
     id_kind = docs.schema["id"].dataType.simpleString()
     names = ["id", "piece", "start", "length", "ids_crc32", "block", "rank"]

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from clickfold.llm import packing
 from clickfold.llm.packing import pack_documents, plan_sequences
 from corpus import documents, made_up_texts, rows_of
 
@@ -54,3 +55,27 @@ def test_tokens_round_trip(spark):
         assert [o for o, _ in places] == [sum(n for _, n in places[:i]) for i in range(len(places))]
         assert sum(n for _, n in places) <= 64
     assert pack_documents(documents(spark, []), FILE).count() == 0
+
+
+def test_frequent_words_are_encoded_once(monkeypatch):
+    # Made-up words: ten that every text has, and others that occur once.
+    monkeypatch.setattr(packing, "CACHED_WORDS", 100)
+    monkeypatch.setattr(packing, "KEPT_WORDS", 20)
+    model, common = packing.Path(FILE).read_text(), {b"common%d" % i for i in range(10)}
+    packing._encode_words(model, {b"a"})
+    tokenizer, encoded = packing._tokenizer[1], []
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            encoded.extend(words)
+            return tokenizer.encode_batch_fast(words, **options)
+
+    monkeypatch.setattr(packing, "_tokenizer", [model, Counting()])
+    for k in range(20):
+        words = common | {b"rare%d-%d" % (k, i) for i in range(30)}
+        ids = packing._encode_words(model, words)
+        for w in words:
+            assert ids[w] == np.array(tokenizer.encode(w.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+    assert sum(w.startswith("common") for w in encoded) == 10
+    packing._forget_words()
+    assert len(packing._cache) == 20 and not packing._older
