@@ -138,6 +138,15 @@ def test_replay_outcomes_and_tables(spark, sample_dir, out_dir):
     assert tables(spark, out_dir)[refresh.FACT] == rows(build_event_fact(raw))
 
 
+def test_rebuild_takes_loaded_days_from_their_raw_rows(spark, sample_dir, out_dir):
+    days = shard_days(spark, sample_dir)
+    raw = read_web_events(spark, sample_dir)
+    newest = F.col("shard_date").isin(days[-2:])
+    storage.write_days(flatten_events(raw.where(~newest)), f"{out_dir}/{refresh.FLAT}")
+    assert refresh.rebuild_derived(spark, out_dir, raw.where(newest)) == build_event_fact(raw).count()
+    assert rows(refresh.read_fact(spark, out_dir)) == rows(build_event_fact(raw))
+
+
 def test_incremental_fact_equals_full_rebuild(spark, sample_dir, out_dir):
     days = shard_days(spark, sample_dir)
     flat_table, fact_table = f"{out_dir}/flat", f"{out_dir}/fact"
